@@ -1,37 +1,43 @@
-"""Global dense ranking without funnelling all rows into one task.
+"""Global ordering without funnelling all rows into one task.
 
-A window with no partition key sorts every row in a single task.  Instead,
-the distinct ranking values are range-partitioned and sorted across the
-cluster, each partition counts its values (one small row per partition),
-and a partition's ranks start after the counts of the partitions before it.
-Rows then get their rank by an equi-join on the value.
+A window with no partition key sorts every row in a single task.  Instead
+the rows are range-partitioned and sorted across the cluster, each
+partition counts its rows (one small row per partition, collected), and a
+partition's positions start after the counts of the partitions before it.
+The sorted frame is checkpointed first so that the partition a row is
+counted in is the partition it is numbered in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", nulls_last: bool = True) -> DataFrame:
-    """Add ``rank_col`` = dense rank of ``value`` descending (equal values share a rank).
-
-    NULL values rank after every non-NULL value when ``nulls_last``.
-    """
+def row_index(df: DataFrame, order: list[Column], index_col: str = "index") -> DataFrame:
+    """Add ``index_col`` = 1-based position of each row in ``order``."""
     spark = df.sparkSession
-    order = F.col(value).desc_nulls_last() if nulls_last else F.col(value).desc_nulls_first()
-    distinct_sorted = (df.select(value).distinct().orderBy(order)
-                       .withColumn("_pid", F.spark_partition_id()))
-    # Cut lineage so the partition ids counted below are the ones ranked.
-    distinct_sorted = distinct_sorted.checkpoint(eager=True)
-    counts = distinct_sorted.groupBy("_pid").count().collect()  # one row per partition
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    counts = sorted_df.groupBy("_pid").count().collect()  # one row per partition
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_pid"]):
         offsets.append((row["_pid"], running))
         running += row["count"]
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")
-    w = Window.partitionBy("_pid").orderBy(order)
-    ranked_values = (distinct_sorted.join(F.broadcast(offset_df), "_pid")
-                     .select(value, (F.col("_offset") + F.row_number().over(w)).cast("int").alias(rank_col)))
-    cond = df[value].eqNullSafe(ranked_values[value])
-    return df.join(ranked_values, cond, "left").drop(ranked_values[value])
+    w = Window.partitionBy("_pid").orderBy(*order)
+    return (sorted_df.join(F.broadcast(offset_df), "_pid")
+            .withColumn(index_col, F.col("_offset") + F.row_number().over(w))
+            .drop("_pid", "_offset"))
+
+
+def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", nulls_last: bool = True) -> DataFrame:
+    """Add ``rank_col`` = dense rank of ``value`` descending (equal values share a rank).
+
+    Distinct values are numbered in order and joined back on the value.
+    NULL values rank after every non-NULL value when ``nulls_last``.
+    """
+    order = F.col(value).desc_nulls_last() if nulls_last else F.col(value).desc_nulls_first()
+    ranked = row_index(df.select(value).distinct(), [order], "_rank").select(
+        value, F.col("_rank").cast("int").alias(rank_col))
+    cond = df[value].eqNullSafe(ranked[value])
+    return df.join(ranked, cond, "left").drop(ranked[value])

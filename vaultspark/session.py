@@ -77,3 +77,10 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables, under the warehouse or checkpoint folder."""
     root = spark.conf.get(WAREHOUSE_CONF, None) or ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
