@@ -33,9 +33,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+# Reading: an unquoted empty field stands for NULL and a quoted one for the
+# empty string, so NULL is mapped from a marker no text field contains.
+_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read landing CSV files with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    """Read landing CSV files with a declared schema (empty field NULL, quoted empty field '')."""
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", _NULL_MARKER).option("emptyValue", "")
+            .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
 def utc_date(ts: str | Column) -> Column:
