@@ -30,12 +30,17 @@ def row_index(df: DataFrame, order: list[Column], index_col: str = "index") -> D
             .drop("_pid", "_offset"))
 
 
-def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", nulls_last: bool = True) -> DataFrame:
+def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", nulls_last: bool = True,
+                    materialize: bool = False) -> DataFrame:
     """Add ``rank_col`` = dense rank of ``value`` descending (equal values share a rank).
 
     Distinct values are numbered in order and joined back on the value.
-    NULL values rank after every non-NULL value when ``nulls_last``.
+    NULL values rank after every non-NULL value when ``nulls_last``.  With
+    ``materialize`` the input is checkpointed once, since it is read twice
+    (for its values and for the join back).
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     order = F.col(value).desc_nulls_last() if nulls_last else F.col(value).desc_nulls_first()
     ranked = row_index(df.select(value).distinct(), [order], "_rank").select(
         value, F.col("_rank").cast("int").alias(rank_col))
