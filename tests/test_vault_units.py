@@ -123,3 +123,41 @@ def test_point_in_time_uses_half_open_intervals(spark):
                                      "state string, zip_code string, email string")
     rows = {r.order_id: r.state for r in marts.point_in_time(lines, versions).collect()}
     assert rows == {1: "NY", 2: "CA", 3: None}
+
+
+def _brute_force_versions(rows):
+    """Versions and end dates computed row by row in Python."""
+    by_key = {}
+    for k, v, t in set(rows):
+        if k is not None:
+            by_key.setdefault(k, {}).setdefault(t, set()).add(v)
+    out = []
+    for k, times in by_key.items():
+        ordered = sorted(times)
+        versions = []
+        for i, t in enumerate(ordered):
+            prev = times[ordered[i - 1]] if i else None
+            for v in times[t]:
+                if not (prev is not None and len(prev) == 1 and v in prev):
+                    versions.append((t, v))
+        version_times = sorted({t for t, _ in versions})
+        for t, v in versions:
+            later = [u for u in version_times if u > t]
+            out.append((k, v, t, later[0] if later else None))
+    return sorted(out, key=repr)
+
+
+def test_history_and_end_dates_match_brute_force_with_a_hot_key(spark):
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for i in range(900):
+        key = 1 if i % 3 else rnd.randint(2, 40)  # key 1 holds two thirds of the rows
+        day = rnd.randint(0, 25)
+        when = T0 + dt.timedelta(days=day, hours=rnd.choice([1, 5, 9, 23]))
+        rows.append((key, rnd.choice(["A", "B", "C", None]), when))
+    rows.append((None, "A", T0))
+    df = spark.createDataFrame(rows, "k bigint, v string, extract_ts timestamp").repartition(7)
+    dated = history.end_dated(history.sat_versions(df, "k", ("v",)), key="k")
+    got = sorted(((r.k, r.v, r.load_timestamp, r.end_date) for r in dated.collect()), key=repr)
+    assert got == _brute_force_versions(rows)

@@ -102,8 +102,7 @@ def observation_stream(spark: SparkSession, landing: str, schema: StructType, ke
 
 def status_history(observations: DataFrame, key: str = "order_id", value: str = "status") -> DataFrame:
     """Versions of ``value`` per key by extract time with their validity (valid_from, valid_to)."""
-    flags = history.version_flags(observations, key).where("_is_version")
-    versions = observations.join(flags.drop("_is_version"), [key, "extract_ts", "_attr_hash"])
+    versions = history.version_flags(observations, key).where("_is_version")
     dated = history.end_dated(versions.select(key, value, F.col("extract_ts").alias("load_timestamp")), key=key)
     return dated.select(key, value, F.col("effective_date").alias("valid_from"), F.col("end_date").alias("valid_to"))
 
