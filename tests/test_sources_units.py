@@ -135,3 +135,38 @@ def test_compact_and_zorder_keep_rows_and_bound_files(spark):
         stats = pq.ParquetFile(f).metadata.row_group(0).column(0).statistics
         spans.append(stats.max - stats.min)
     assert sum(spans) / len(spans) < 97 * 0.75
+
+
+def test_csv_source_declared_schema_keeps_leading_zeros(spark):
+    from vaultspark.sources.readers import read_csv_source
+    from pyspark.sql.types import StringType, StructField, StructType, LongType
+    folder = tempfile.mkdtemp(prefix="csvsrc-")
+    with open(os.path.join(folder, "c.csv"), "w") as fh:
+        fh.write("customer_id,zip_code\n1,00501\n2,12345\n")
+    declared = StructType([StructField("customer_id", LongType()), StructField("zip_code", StringType())])
+    assert [r.zip_code for r in read_csv_source(spark, folder, declared).orderBy("customer_id").collect()] == \
+        ["00501", "12345"]
+    assert [r.zip_code for r in read_csv_source(spark, folder).orderBy("customer_id").collect()] == [501, 12345]
+
+
+def test_json_source_reads_declared_fields(spark):
+    from vaultspark.sources.readers import read_json_source
+    folder = tempfile.mkdtemp(prefix="jsonsrc-")
+    with open(os.path.join(folder, "o.json"), "w") as fh:
+        fh.write('{"order_id": 1, "status": "PENDING", "extra": 5}\n{"order_id": 2}\n')
+    rows = read_json_source(spark, folder, "order_id bigint, status string").orderBy("order_id").collect()
+    assert [(r.order_id, r.status) for r in rows] == [(1, "PENDING"), (2, None)]
+
+
+def test_ingest_carries_on_past_a_missing_feed(spark):
+    from vaultspark.plans.warehouse import Warehouse, ingest_succeeded
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    for spec in retail.SOURCES:
+        if spec.table != "products":  # one of four feeds is missing
+            spark.createDataFrame([], spec.schema).write.parquet(os.path.join(folder, f"{spec.feed}.parquet"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    results = wh.ingest(folder)
+    assert {t: s for t, s, _ in results} == {"customers": "success", "products": "failed", "orders": "success",
+                                            "order_items": "success"}
+    assert not ingest_succeeded(results)
+    assert set(wh.bronze_table("orders").columns) >= {"ingestion_timestamp", "source_system", "load_id", "source_file"}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultspark import retail
-from vaultspark.model import LoadContext
+from vaultspark.model import LoadContext, SourceSpec
 from vaultspark.operators import marts, vault
 from vaultspark.operators.latest import latest_distinct
 from vaultspark.session import new_run_dir
@@ -54,6 +54,11 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int =
         return {name: f.result() for name, f in futures.items()}
 
 
+def ingest_succeeded(results: list[tuple[str, str, int]]) -> bool:
+    """Overall status of an ingestion: true only when every table loaded."""
+    return all(status == "success" for _, status, _ in results)
+
+
 @dataclass
 class Warehouse:
     """One load of the retail warehouse under ``root``."""
@@ -81,17 +86,23 @@ class Warehouse:
         return TableStore(self.spark, f"{self.root}/gold", self.fmt)
 
     # -- bronze -------------------------------------------------------------
-    def ingest(self, data_dir: str, tables: tuple[str, ...] | None = None) -> list[tuple[str, str, int]]:
+    def ingest(self, data_dir: str, tables: tuple[str, ...] | None = None,
+               reader: Callable[[SourceSpec], DataFrame] | None = None) -> list[tuple[str, str, int]]:
         """Load each feed unchanged plus lineage into its bronze table.
 
-        A feed that cannot be read or written is reported 'failed' and the
-        others still load.  Returns (table_name, status, rows_written).
+        ``reader`` reads one source (default: the Parquet feed under
+        ``data_dir`` with its declared schema; ``sources.readers`` has CSV
+        and JSON readers).  A feed that cannot be read or written is
+        reported 'failed' and the others still load.  Returns
+        (table_name, status, rows_written).
         """
         specs = [s for s in retail.SOURCES if tables is None or s.table in tables]
+        if reader is None:
+            def reader(spec: SourceSpec) -> DataFrame:
+                return feeds.read_table(self.spark, data_dir, spec.feed, spec.schema)
 
         def task(spec):
-            return lambda: self.bronze.write(
-                add_lineage(feeds.read_table(self.spark, data_dir, spec.feed, spec.schema), self.ctx), spec.table)
+            return lambda: self.bronze.write(add_lineage(reader(spec), self.ctx), spec.table)
         results = run_concurrently({s.table: task(s) for s in specs})
         out = []
         for s in specs:
