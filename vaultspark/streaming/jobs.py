@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from vaultspark.functions.hashing import hash_key
 from vaultspark.model import RECORD_SOURCE, SOURCE_SYSTEM
 from vaultspark.operators import history
-from vaultspark.session import path_exists
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int = 64) -> DataFrame:
@@ -26,22 +26,6 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Idempotent micro-batch output: the batch's own partition, replaced on replay."""
-    (df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
-
-
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by micro-batches before ``batch_id`` (a replayed batch never sees itself)."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path).where(F.col("_batch") < batch_id)
-    except Exception:  # a folder without data files yet
-        return None
-
-
 def bronze_stream(spark: SparkSession, landing: str, schema: StructType, sink: str, checkpoint: str,
                   max_files_per_trigger: int = 64) -> StreamingQuery:
     """Append landed rows with lineage to bronze, exactly once (file sink with a commit log).
@@ -56,48 +40,63 @@ def bronze_stream(spark: SparkSession, landing: str, schema: StructType, sink: s
             .outputMode("append").trigger(availableNow=True).start())
 
 
+HUB_STATE_SCHEMA = "seen boolean"
+
+
+def _first_sighting(key_alias: str, record_source: str):
+    """Stateful step per business key: emit the key once, at its first micro-batch.
+
+    The key's state only records that it was emitted, so later sightings
+    (re-sends, restarts replaying a batch) add nothing.  Within the first
+    micro-batch the earliest landing time of the key's rows is taken; since
+    files are read in arrival order, that is the key's first landing.
+    """
+    def step(key, frames, state):
+        import pandas as pd
+
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        first = min(frame["landed_ts"].min() for frame in frames)
+        state.update((True,))
+        yield pd.DataFrame({key_alias: [key[0]], "first_landed": [first], "record_source": [record_source]})
+    return step
+
+
 def hub_stream(spark: SparkSession, landing: str, schema: StructType, key: str, key_alias: str, sink: str,
                checkpoint: str, max_files_per_trigger: int = 64) -> StreamingQuery:
     """Add each new non-NULL key to the hub once, with the earliest landing time seen for it.
 
-    Per micro-batch the keys are reduced to their first landing, keys the hub
-    already holds (from earlier micro-batches) are removed, and the rest is
-    written to the micro-batch's own partition, so a replay after a failure
-    rewrites the same rows.
+    Seen keys live in the streaming state store, so each micro-batch costs
+    lookups for its own keys only (no scan of the hub); the hash key is a
+    native expression on the operator's output, and the file sink's commit
+    log makes the output exactly once across restarts.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keys = (batch.where(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.min("landed_ts").alias("first_landed")))
-        existing = _earlier_batches(spark, sink, batch_id)
-        if existing is not None:
-            keys = keys.join(existing.select(F.col(key_alias).alias(key)), key, "left_anti")
-        _write_partition(keys.select(F.col(key).alias(key_alias), hash_key(key).alias("hash_key"), "first_landed",
-                                     F.lit(RECORD_SOURCE).alias("record_source")), sink, batch_id)
-
     rows = landing_stream(spark, landing, schema, max_files_per_trigger)
-    return (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    out_schema = f"{key_alias} bigint, first_landed timestamp, record_source string"
+    first = (rows.where(F.col(key).isNotNull()).select(key, "landed_ts").groupBy(key)
+             .applyInPandasWithState(_first_sighting(key_alias, RECORD_SOURCE), out_schema, HUB_STATE_SCHEMA,
+                                     "append", GroupStateTimeout.NoTimeout))
+    hub = first.select(key_alias, hash_key(key_alias).alias("hash_key"), "first_landed", "record_source")
+    return (hub.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
 
 
 def observation_stream(spark: SparkSession, landing: str, schema: StructType, key: str, attributes: tuple[str, ...],
                        sink: str, checkpoint: str, max_files_per_trigger: int = 64) -> StreamingQuery:
     """Keep the distinct (key, extract time, attributes) observations of a stream.
 
-    Versions are then derived by extract time (see ``status_history``), so a
-    late file that lands after newer extracts still takes its place in the
-    history.
+    Duplicates are dropped against the streaming state store (exact: equal
+    digests mean equal tuples), and the file sink writes each new
+    observation exactly once.  Versions are then derived by extract time
+    (see ``status_history``), so a late file that lands after newer extracts
+    still takes its place in the history.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        obs = history.observations(batch, key, attributes)
-        existing = _earlier_batches(spark, sink, batch_id)
-        if existing is not None:
-            obs = obs.join(existing.select(key, "extract_ts", "_attr_hash"), [key, "extract_ts", "_attr_hash"],
-                           "left_anti")
-        _write_partition(obs, sink, batch_id)
-
     rows = landing_stream(spark, landing, schema, max_files_per_trigger)
-    return (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    obs = history.observations(rows, key, attributes)
+    return (obs.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
 
 
 def status_history(observations: DataFrame, key: str = "order_id", value: str = "status") -> DataFrame:
