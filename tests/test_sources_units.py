@@ -44,13 +44,15 @@ def test_csv_parse_quarantines_and_accounts_for_every_line(spark):
 
 
 def test_conform_types_nulls_values_that_do_not_fit(spark):
-    lines = [HEADER, "x1,A,B,c,d,e,f,g,007,2024-13-01,2024-01-01", "1,A,B,c,d,e,f,g,h"]
+    lines = [HEADER, 'x1,A,B,c,"",e,f,g,007,2024-13-01,2024-01-01', "1,A,B,c,d,e,f,g,h"]
     rows = landing.conform_csv_lines(_lines(spark, "drop/c.csv", lines)).collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r.customer_id, r.zip_code, r.created_date, r.updated_date) == (None, "007", None, dt.date(2024, 1, 1))
+    assert r.phone is None
     fails = {r.column_name: (r.checked, r.failed) for r in landing.type_failures(_lines(spark, "drop/c.csv", lines)).collect()}
     assert fails["customer_id"] == (1, 1) and fails["created_date"] == (1, 1) and fails["city"] == (1, 0)
+    assert fails["phone"] == (0, 0)
 
 
 def test_json_parse_types_and_quarantine(spark):

@@ -35,10 +35,10 @@ def csv_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Field text: quotes removed and doubled quotes undone; an empty unquoted field is NULL."""
+    """Field text: quotes removed and doubled quotes undone; an empty field (quoted or not) is NULL."""
     quoted = field.startswith('"')
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return (F.when(field.isNull() | (field == ""), F.lit(None).cast("string"))
+    return (F.when(field.isNull() | (field == "") | (field == '""'), F.lit(None).cast("string"))
             .when(quoted, inner)
             .otherwise(field))
 
