@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultspark.session import checkpointed
+
 
 def _sorted_with_offsets(df: DataFrame, order: list[Column], count: Column) -> tuple[DataFrame, DataFrame]:
     """Range-sort ``df``, checkpoint it with its partition id, and build per-partition offsets of ``count``."""
     spark = df.sparkSession
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    sorted_df = checkpointed(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
     counts = sorted_df.groupBy("_pid").agg(count.alias("_count")).collect()  # one row per partition
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_pid"]):

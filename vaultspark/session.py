@@ -84,3 +84,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def checkpointed(df):
+    """``df`` computed once and cut from its lineage in the shared checkpoint folder.
+
+    Used where a job reads an intermediate result more than once; a lost
+    executor then costs a re-read, not a recomputation of the whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
