@@ -37,6 +37,7 @@ def build_session(master: str = "local[*]", app_name: str = "vaultspark",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.scheduler.mode", "FAIR")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
