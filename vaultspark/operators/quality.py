@@ -225,3 +225,19 @@ def late_arrivals(files: DataFrame) -> DataFrame:
     return (pairs.groupBy("entity", "source_file", "extract_ts", "landed_ts", "rows")
             .agg(F.count(F.lit(1)).alias("overtaken_by"))
             .select("entity", "source_file", "extract_ts", "landed_ts", "overtaken_by", "rows"))
+
+
+def landing_latency(files: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per entity: files, rows, mean and largest hours from extract to landing, and files
+    that took longer than ``late_after_hours``.
+
+    ``files`` is (entity, source_file, extract_ts, landed_ts, rows); the
+    per-file table is small, so this is one aggregation.
+    """
+    lag_hours = (F.unix_micros("landed_ts") - F.unix_micros("extract_ts")) / F.lit(3_600_000_000)
+    return files.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.round(F.avg(lag_hours), 3).alias("avg_lag_hours"),
+        F.round(F.max(lag_hours), 3).alias("max_lag_hours"),
+        F.count_if(lag_hours > late_after_hours).alias("files_over_threshold"))

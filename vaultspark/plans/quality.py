@@ -130,6 +130,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(extract_files(spark, data_dir))
 
 
+def dq_landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity: how long extract files took to land, and how many took over a day."""
+    return quality.landing_latency(extract_files(spark, data_dir))
+
+
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct business keys per feed (HyperLogLog++, about 1% error)."""
     return sketches.approx_distinct({
@@ -255,3 +260,15 @@ WITH f AS (
 SELECT f.entity, f.source_file, f.extract_ts, f.landed_ts, count(*) AS overtaken_by, f.rows
 FROM f JOIN f g ON f.entity = g.entity AND g.extract_ts > f.extract_ts AND g.landed_ts < f.landed_ts
 GROUP BY f.entity, f.source_file, f.extract_ts, f.landed_ts, f.rows"""
+
+DQ_LANDING_LATENCY_SQL = """
+WITH f AS (
+  SELECT 'customers' AS entity, source_file, min(extract_ts) AS extract_ts, min(landed_ts) AS landed_ts, count(*) AS rows
+  FROM customer_feed GROUP BY source_file
+  UNION ALL SELECT 'products', source_file, min(extract_ts), min(landed_ts), count(*) FROM product_feed GROUP BY source_file
+  UNION ALL SELECT 'orders', source_file, min(extract_ts), min(landed_ts), count(*) FROM order_feed GROUP BY source_file
+  UNION ALL SELECT 'order_items', source_file, min(extract_ts), min(landed_ts), count(*) FROM order_item_feed GROUP BY source_file),
+l AS (SELECT *, (epoch_us(landed_ts) - epoch_us(extract_ts)) / 3600000000.0 AS lag FROM f)
+SELECT entity, count(*) AS files, CAST(sum(rows) AS BIGINT) AS rows, round(avg(lag), 3) AS avg_lag_hours,
+       round(max(lag), 3) AS max_lag_hours, count(*) FILTER (WHERE lag > 24) AS files_over_threshold
+FROM l GROUP BY entity"""
