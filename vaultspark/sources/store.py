@@ -1,7 +1,8 @@
 """Warehouse tables addressed as a root folder plus a table name.
 
-Writes replace a whole table (the warehouse reloads snapshots); the row
-count of a write is observed while writing, so no second scan is needed.
+A load writes each snapshot table once into its own folder (a fresh root per
+run), so no existing table is ever replaced or removed; the row count of a
+write is observed while writing, so no second scan is needed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(name))
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite",
+    def write(self, df: DataFrame, name: str, mode: str = "errorifexists",
               partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as table ``name`` and return the rows written."""
         obs = Observation(f"rows_{name}")

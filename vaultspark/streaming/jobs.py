@@ -112,7 +112,10 @@ def daily_sales_stream(spark: SparkSession, landing: str, schema: StructType, si
 
     Lateness is decided per row (landed before created_date + N days at
     00:00 UTC), so late rows are tallied instead of dropped; the state is
-    one row per day, and each micro-batch rewrites the complete table.
+    one row per day.  Each micro-batch appends the days it changed, tagged
+    with its batch id; ``latest_daily_sales`` reads the newest row per day.
+    A replayed micro-batch appends the same rows again, which that read
+    collapses, so nothing is overwritten.
     """
     rows = landing_stream(spark, landing, schema, max_files_per_trigger)
     cutoff = F.timestamp_seconds(F.unix_date(F.date_add(F.col("created_date"), late_after_days)).cast("long") * 86400)
@@ -123,7 +126,16 @@ def daily_sales_stream(spark: SparkSession, landing: str, schema: StructType, si
         F.count_if(~on_time | on_time.isNull()).cast("bigint").alias("late_lines"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
-    return (daily.writeStream.outputMode("complete").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (daily.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+def latest_daily_sales(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest row of each day written by ``daily_sales_stream``."""
+    rows = spark.read.parquet(sink)
+    newest = rows.groupBy("created_date").agg(F.max("_batch").alias("_newest"))
+    latest = rows.join(newest, rows["created_date"].eqNullSafe(newest["created_date"])
+                       & (rows["_batch"] == newest["_newest"])).select(rows["*"])
+    return latest.drop("_batch").distinct()
