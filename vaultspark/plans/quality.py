@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultspark import retail
 from vaultspark.operators import quality, sketches
-from vaultspark.plans.warehouse import Warehouse
+from vaultspark.plans.warehouse import vault_snapshot_tables
 from vaultspark.sources import feeds
 
 KEY_COLUMNS = {s.table: s.keys for s in retail.SOURCES}
@@ -84,11 +84,14 @@ def dq_reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_counts(feeds.load_manifest(spark, data_dir), delivered_rows(spark, data_dir))
 
 
+def _snapshot_from_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    all_feeds = feeds.all_feeds(spark, data_dir)
+    return vault_snapshot_tables(lambda table: all_feeds[table])
+
+
 def dq_vault_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate primary keys and rows without a parent hub in each vault table."""
-    wh = Warehouse(spark, root="")
-    tables = wh.vault_tables(lambda table: feeds.read_table(spark, data_dir, retail.SOURCE_BY_TABLE[table].feed,
-                                                            retail.SOURCE_BY_TABLE[table].schema))
+    tables = _snapshot_from_feeds(spark, data_dir)
     hubs = {h.name: tables[h.name] for h in retail.HUBS}
     links = {link.name: (tables[link.name], link.keys, link.hubs) for link in retail.LINKS}
     sats = {s.name: (tables[s.name], s.hub) for s in retail.SATELLITES}
@@ -97,9 +100,7 @@ def dq_vault_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_hash_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputed-hash mismatches and shared hash values in the hubs and links."""
-    wh = Warehouse(spark, root="")
-    tables = wh.vault_tables(lambda table: feeds.read_table(spark, data_dir, retail.SOURCE_BY_TABLE[table].feed,
-                                                            retail.SOURCE_BY_TABLE[table].schema))
+    tables = _snapshot_from_feeds(spark, data_dir)
     spec = {h.name: (tables[h.name], (h.key_alias,)) for h in retail.HUBS}
     spec |= {link.name: (tables[link.name], link.keys) for link in retail.LINKS}
     return quality.hash_consistency(spec, retail.LINK_DELIMITER)

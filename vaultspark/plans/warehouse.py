@@ -54,6 +54,19 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int =
         return {name: f.result() for name, f in futures.items()}
 
 
+def vault_snapshot_tables(source: Callable[[str], DataFrame], delimiter: str = retail.LINK_DELIMITER
+                          ) -> dict[str, DataFrame]:
+    """The eight snapshot vault tables built lazily from ``source(bronze_table_name)``."""
+    out: dict[str, DataFrame] = {}
+    for h in retail.HUBS:
+        out[h.name] = vault.hub(source(h.source), h.key, h.key_alias)
+    for link_spec in retail.LINKS:
+        out[link_spec.name] = vault.link(source(link_spec.source), link_spec.keys, delimiter)
+    for s in retail.SATELLITES:
+        out[s.name] = vault.satellite(source(s.source), s.key, s.attributes)
+    return out
+
+
 def ingest_succeeded(results: list[tuple[str, str, int]]) -> bool:
     """Overall status of an ingestion: true only when every table loaded."""
     return all(status == "success" for _, status, _ in results)
@@ -116,14 +129,7 @@ class Warehouse:
     # -- silver -------------------------------------------------------------
     def vault_tables(self, source: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         """The eight snapshot vault tables built lazily from ``source(table)``."""
-        out: dict[str, DataFrame] = {}
-        for h in retail.HUBS:
-            out[h.name] = vault.hub(source(h.source), h.key, h.key_alias)
-        for link_spec in retail.LINKS:
-            out[link_spec.name] = vault.link(source(link_spec.source), link_spec.keys, self.delimiter)
-        for s in retail.SATELLITES:
-            out[s.name] = vault.satellite(source(s.source), s.key, s.attributes)
-        return out
+        return vault_snapshot_tables(source, self.delimiter)
 
     def build_vault(self) -> dict[str, int]:
         """Read bronze, write the three hubs, two links and three satellites."""
