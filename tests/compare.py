@@ -1,4 +1,4 @@
-"""Row-multiset comparison of Spark results with reference SQL results."""
+"""Row-multiset comparison of Spark results with DuckDB results."""
 
 import datetime as dt
 import decimal

@@ -1,4 +1,4 @@
-"""Laws of the jobs without reference SQL, checked on the sf0.01 feeds."""
+"""Laws of the jobs without a SQL statement of their result, checked on the sf0.01 feeds."""
 
 import glob
 

@@ -1,9 +1,9 @@
 """Star-schema builders: dimensions and facts published from the vault.
 
-Facts come in two forms.  The placeholder forms reproduce the documented
-defaults of the original warehouse (every link row is one unit at 10.0, an
-order item is estimated at 50.0); the measured forms carry the real order
-line quantities and prices.
+Facts come in two forms.  The placeholder forms use the retail model's
+documented default measures (every link row is one unit at 10.0, an order
+item is estimated at 50.0); the measured forms carry the real order line
+quantities and prices.
 """
 
 from __future__ import annotations

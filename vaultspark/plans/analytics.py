@@ -118,7 +118,7 @@ def customer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.customer_revenue_ranking(sales_fact_measured(spark, data_dir))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# DuckDB statements of what the jobs above return, used by the tests.
 PRODUCT_CATEGORIES_CTE = """
 prod_latest AS (
   SELECT DISTINCT product_id, category FROM (

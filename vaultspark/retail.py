@@ -77,8 +77,8 @@ HUB_BY_NAME = {h.name: h for h in HUBS}
 LINK_BY_NAME = {link.name: link for link in LINKS}
 SAT_BY_NAME = {s.name: s for s in SATELLITES}
 
-# The reference model joins link keys with no separator; pass another
-# delimiter to the builders to avoid the collisions that causes.
+# The retail model's link hash joins the key texts with no separator; pass
+# another delimiter to the builders to avoid the collisions that allows.
 LINK_DELIMITER = ""
 
 DIMENSIONS = ("dim_date", "dim_customer", "dim_product")
