@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "vaultspark.warehouse.dir"
 
+# Largest join side (bytes) that may be broadcast to every executor.
+BROADCAST_LIMIT = 10 * 1024 * 1024
+
 
 def build_session(master: str = "local[*]", app_name: str = "vaultspark",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -25,7 +28,10 @@ def build_session(master: str = "local[*]", app_name: str = "vaultspark",
     UTC session time so calendar dates of timestamps are stable, AQE on so
     joins and shuffle sizes are re-planned from runtime statistics (skewed
     join partitions are split, small sides become broadcasts only once their
-    real size is known), and no web UI.
+    real size is known), and no web UI.  A join side is broadcast only when
+    its planned or measured size is under ``BROADCAST_LIMIT``; beyond it the
+    join is a shuffle join.  The fair scheduler lets concurrent table writes
+    of one load share the cores.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -35,6 +41,8 @@ def build_session(master: str = "local[*]", app_name: str = "vaultspark",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", str(BROADCAST_LIMIT))
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", str(BROADCAST_LIMIT))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.scheduler.mode", "FAIR")
