@@ -136,6 +136,13 @@ def dim_customer_scd2(end_dated_versions: DataFrame) -> DataFrame:
         *CUSTOMER_DIM_COLUMNS, full_name().alias("full_name"), "effective_date", "end_date", "is_current")
 
 
+def dim_product_scd2(end_dated_versions: DataFrame) -> DataFrame:
+    """Type 2 product dimension: one row per price / cost / naming version with its interval."""
+    return end_dated_versions.select(
+        *PRODUCT_DIM_COLUMNS, (F.col("price") - F.col("cost")).alias("profit_margin"),
+        "effective_date", "end_date", "is_current")
+
+
 def point_in_time(lines: DataFrame, versions: DataFrame, at: str = "order_time",
                   key: str = "customer_id", attributes: tuple[str, ...] = ("state", "zip_code", "email")) -> DataFrame:
     """Attach the attributes of the version of ``key`` valid at each line's ``at`` time.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultspark import retail
 from vaultspark.model import LoadContext
 from vaultspark.operators import analytics as ops
-from vaultspark.operators import marts, vault
+from vaultspark.operators import history, marts, vault
 from vaultspark.operators.latest import current_lines, latest_rows
 from vaultspark.plans.analytics import sales_fact_measured
 from vaultspark.plans.silver import customer_versions_end_dated
@@ -68,6 +68,12 @@ def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dim_customer_scd2(customer_versions_end_dated(spark, data_dir))
 
 
+def dim_product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 2 product dimension: one row per attribute version with its validity interval."""
+    versions = history.sat_versions(feeds.products(spark, data_dir), "product_id", retail.PRODUCT_ATTRIBUTES)
+    return marts.dim_product_scd2(history.end_dated(versions, key="product_id"))
+
+
 def fact_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured sales lines with the customer attributes valid when the order was first extracted."""
     orders = feeds.orders(spark, data_dir)
@@ -156,3 +162,20 @@ lo AS (""" + LATEST_ORDERS_SQL + """)
 SELECT lo.order_id, lo.customer_id, lo.order_date AS date_key, lo.total_amount, po.total_quantity,
        po.total_order_amount, po.number_of_items, po.avg_item_price, lo.status
 FROM lo JOIN po ON lo.order_id = po.order_id"""
+
+DIM_PRODUCT_SCD2_SQL = """
+WITH obs AS (SELECT DISTINCT product_id, extract_ts, product_name, category, price, cost, created_date, updated_date
+             FROM product_feed WHERE product_id IS NOT NULL),
+per_ts AS (SELECT product_id, extract_ts, count(*) AS n,
+                  min(md5(CAST(row(product_name, category, price, cost, created_date, updated_date) AS VARCHAR))) AS h
+           FROM obs GROUP BY product_id, extract_ts),
+prev AS (SELECT product_id, extract_ts, lag(n) OVER (PARTITION BY product_id ORDER BY extract_ts) AS pn,
+                lag(h) OVER (PARTITION BY product_id ORDER BY extract_ts) AS ph FROM per_ts),
+v AS (SELECT o.* FROM obs o JOIN prev p USING (product_id, extract_ts)
+      WHERE NOT coalesce(p.pn = 1 AND p.ph = md5(CAST(row(o.product_name, o.category, o.price, o.cost, o.created_date,
+                                                          o.updated_date) AS VARCHAR)), false)),
+t AS (SELECT DISTINCT product_id, extract_ts FROM v),
+nx AS (SELECT product_id, extract_ts, lead(extract_ts) OVER (PARTITION BY product_id ORDER BY extract_ts) AS end_date FROM t)
+SELECT v.product_id, v.product_name, v.category, v.price, v.cost, v.price - v.cost AS profit_margin,
+       v.extract_ts AS effective_date, nx.end_date, nx.end_date IS NULL AS is_current
+FROM v JOIN nx USING (product_id, extract_ts)"""
