@@ -1,6 +1,5 @@
 """Laws of the jobs without a SQL statement of their result, checked on the sf0.01 feeds."""
 
-import glob
 
 from pyspark.sql import functions as F
 
