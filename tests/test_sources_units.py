@@ -172,3 +172,32 @@ def test_ingest_carries_on_past_a_missing_feed(spark):
                                             "order_items": "success"}
     assert not ingest_succeeded(results)
     assert set(wh.bronze_table("orders").columns) >= {"ingestion_timestamp", "source_system", "load_id", "source_file"}
+
+
+def test_csv_parser_round_trips_random_quoted_fields(spark):
+    import random
+    rnd = random.Random(13)
+    alphabet = ['a', 'Z', ' ', ',', '"', 'é', '1', '-', "'"]
+
+    def text():
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 12)))
+
+    def quote(value):
+        if value is None:
+            return ""
+        if any(ch in value for ch in ',"') or rnd.random() < 0.3:
+            return '"' + value.replace('"', '""') + '"'
+        return value
+
+    expected, lines = {}, [HEADER]
+    for i in range(200):
+        fields = [None if rnd.random() < 0.1 else text() for _ in range(8)]
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i)
+        row = [str(i + 1), *fields, day.isoformat(), ""]
+        lines.append(",".join([row[0], *[quote(f) for f in fields], row[9], row[10]]))
+        expected[i + 1] = (*fields, day, None)
+    parsed = landing.parse_csv_lines(_lines(spark, "drop/r.csv", lines))
+    assert parsed.quarantine.count() == 0
+    got = {r.customer_id: (r.first_name, r.last_name, r.email, r.phone, r.address, r.city, r.state, r.zip_code,
+                           r.created_date, r.updated_date) for r in parsed.valid.collect()}
+    assert got == expected
