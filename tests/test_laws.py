@@ -85,3 +85,15 @@ def test_vault_build_counts_match_the_snapshot_definitions(spark, sf001):
     assert counts["link_order_product"] == feeds.order_items(spark, sf001).select("order_id", "product_id").distinct().count()
     assert counts["hub_customer"] == feeds.customers(spark, sf001).select("customer_id").distinct().count()
     assert set(counts) == {h.name for h in retail.HUBS} | {k.name for k in retail.LINKS} | {s.name for s in retail.SATELLITES}
+
+
+def test_end_to_end_through_written_layers_equals_the_direct_answer(spark, sf001):
+    direct = sorted(analytics.sales_by_category(spark, sf001).collect(), key=repr)
+    layered = sorted(gold.warehouse_end_to_end(spark, sf001).collect(), key=repr)
+    assert layered == direct
+
+
+def test_star_build_counts_equal_the_standalone_jobs(spark, sf001):
+    counts = {r.table_name: r.row_count for r in gold.gold_star_build(spark, sf001).collect()}
+    standalone = {name: getattr(gold, name)(spark, sf001).count() for name in counts}
+    assert counts == standalone
