@@ -97,3 +97,17 @@ def test_star_build_counts_equal_the_standalone_jobs(spark, sf001):
     counts = {r.table_name: r.row_count for r in gold.gold_star_build(spark, sf001).collect()}
     standalone = {name: getattr(gold, name)(spark, sf001).count() for name in counts}
     assert counts == standalone
+
+
+def test_incremental_vault_load_counts_equal_full_builds(spark):
+    import os
+
+    from vaultspark.plans import incremental
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    counts = {r.table_name: r.row_count for r in incremental.vault_incremental_load(spark, small).collect()}
+    snapshot = {r.table_name: r.row_count for r in silver.silver_vault_build(spark, small).collect()}
+    for name in ("hub_customer", "hub_product", "hub_order", "link_customer_order", "link_order_product"):
+        assert counts[name] == snapshot[name]
+    assert counts["sat_customer_details"] == silver.sat_customer_history(spark, small).count()
+    assert counts["sat_product_details"] == silver.sat_product_history(spark, small).count()
+    assert counts["sat_order_details"] == silver.sat_order_history(spark, small).count()
