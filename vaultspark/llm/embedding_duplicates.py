@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultspark.llm.graph import components
-from vaultspark.llm.tables import read, salted_join
-from vaultspark.session import checkpointed
+from vaultspark.llm.tables import read, salted_join, written
 
 # Sign bits per vector: ROTATIONS random rotations of the vector's own width.
 ROTATIONS = 12
@@ -120,21 +119,21 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int =
     good = (F.col("label").isNotNull() & (F.size("embedding") > 0)
             & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
             & F.exists("embedding", lambda x: x != 0))
-    rows = checkpointed(vectors.select(
+    rows = written(vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding", F.coalesce(good, F.lit(False)).alias("good")).withColumn(
         "node", F.when(F.col("good"), F.xxhash64("label", "embedding"))))
-    nodes = checkpointed(rows.where("good").groupBy("node", "label", "embedding").agg(
+    nodes = written(rows.where("good").groupBy("node", "label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
     coded = nodes.select("node", "embedding").mapInPandas(_coder(seed), "node long, keys array<long>")
-    entries = checkpointed(coded.join(nodes.select("node", "label"), "node").select(
+    entries = written(coded.join(nodes.select("node", "label"), "node").select(
         "node", "label", F.posexplode("keys").alias("band", "key")).withColumn("bucket", F.struct("label", "band", "key")))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     met = salted_join(entries, buckets, "bucket", F.col("node")).withColumn(
         "blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn("block", F.pmod(F.xxhash64("node", F.lit(seed)), "blocks").cast("int"))
-    tiles = checkpointed(met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    tiles = written(met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "node", "label", "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     calls = 1 + tiles.count() // ROWS_PER_CALL
-    links = checkpointed(tiles.join(nodes.select("node", "embedding"), "node").withColumn(
+    links = written(tiles.join(nodes.select("node", "embedding"), "node").withColumn(
         "call", F.pmod(F.xxhash64("label", "band", "key", "low", "high"), F.lit(calls))).groupBy("call").applyInPandas(
         _blocks(cosine, seed), "a long, b long"))
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultspark.llm.tables import salted_join
-from vaultspark.session import checkpointed
+from vaultspark.llm.tables import salted_join, written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     Links shrink to stars around the smallest nodes in a few passes, each of
     them linear in the links.  Nodes with very many links are dealt over tasks.
     """
-    edges = checkpointed(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                          .where("u != v").distinct())
     before = None
     while True:
@@ -33,4 +32,4 @@ def components(links: DataFrame) -> DataFrame:
         tied = salted_join(jumped, lowest, "u", F.col("v")).select(F.explode(F.array(
             F.struct(F.col("u").alias("u"), F.col("low").alias("v")),
             F.struct(F.col("v").alias("u"), F.col("low").alias("v")))).alias("e")).select("e.*")
-        edges = checkpointed(tied.where("u != v").distinct())
+        edges = written(tied.where("u != v").distinct())

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultspark.llm.graph import components
-from vaultspark.llm.tables import map_texts, read, salted_join
+from vaultspark.llm.tables import map_texts, read, salted_join, written
 from vaultspark.llm.words import WORD_BASE, Words, mixed, runs, slices, words_of
-from vaultspark.session import checkpointed
 
 # Coordinates of a sketch = BANDS * BAND_SIZE. At similarity 0.8 two documents
 # share no band with probability (1 - 0.8**4)**20, about 0.00003.
 BANDS = 20
 BAND_SIZE = 4
+PARTNERS_PER_TASK = 200
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -129,30 +129,30 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """doc_id, row_key, n_shingles, group (null without words) and component_id of every row."""
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"),
                          F.xxhash64("doc_id", "text").alias("row_key"))
-    prints = checkpointed(map_texts(source, _fingerprint(shingle_words),
+    prints = written(map_texts(source, _fingerprint(shingle_words),
                                     "doc_id long, row_key long, n_shingles long, node long, bands array<long>"))
     entries = prints.select("node", F.explode("bands").alias("key")).distinct()
     shared = entries.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
-    members = checkpointed(salted_join(entries, shared.drop("last"), "key", F.col("node")))
+    members = written(salted_join(entries, shared.drop("last"), "key", F.col("node")))
     pairs = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
 
     wanted = members.select("node").distinct().join(
         prints.groupBy("node").agg(F.min(F.struct("doc_id", "row_key")).alias("of")), "node").select(
         "node", F.col("of.doc_id").alias("of_id"), F.col("of.row_key").alias("of_key"))
     texts = source.join(wanted, (F.col("row_key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of_id")))
-    sets = checkpointed(map_texts(texts.select("node", "text"), _sets(shingle_words),
+    sets = written(map_texts(texts.select("node", "text"), _sets(shingle_words),
                                   "node long, shingles array<long>").dropDuplicates(["node"]))
 
-    links = checkpointed(_confirmed(pairs, sets, percent))
-    groups = checkpointed(components(links))
+    links = written(_confirmed(pairs, sets, percent))
+    groups = written(components(links))
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_members = checkpointed(salted_join(placed, split.select("key"), "key", F.col("node")).where("node != pivot"))
+    open_members = written(salted_join(placed, split.select("key"), "key", F.col("node")).where("node != pivot"))
     left, right = (open_members.select("key", F.col("node").alias(n), F.col("component").alias(f"{n}_in")) for n in "ab")
-    rest = checkpointed(left.join(right, "key").where("a_in < b_in").select("a", "b").distinct())
-    more = checkpointed(_confirmed(rest, sets, percent))
+    rest = written(left.join(right, "key").where("a_in < b_in").select("a", "b").distinct())
+    more = written(_confirmed(rest, sets, percent))
     if not more.isEmpty():
-        groups = checkpointed(components(links.union(more)))
+        groups = written(components(links.union(more)))
 
     named = prints.select("node", "doc_id").where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id")).join(groups, "node", "left").withColumn(
@@ -165,11 +165,19 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    with_b = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-    both = salted_join(with_b, sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a", F.col("b"))
+    """The pairs whose full shingle sets are similar enough.
+
+    The set of a node with many partners is repeated once for every
+    PARTNERS_PER_TASK of them, so its comparisons spread over tasks.
+    """
+    partners = pairs.groupBy("a").agg((1 + F.floor(F.count("*") / PARTNERS_PER_TASK)).alias("deals"))
+    dealt = salted_join(pairs, partners, "a", F.col("b")).withColumn("deal", F.pmod(F.xxhash64("b"), "deals"))
+    with_b = dealt.drop("deals").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+    of_a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")).join(partners, "a").withColumn(
+        "deal", F.explode(F.sequence(F.lit(0).cast("long"), F.col("deals") - 1)))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return with_b.join(of_a, ["a", "deal"]).where(
+        100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vaultspark.session import new_run_dir
+
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,6 +32,18 @@ def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iter
     return df.mapInArrow(function, schema)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new folder of the shared storage and read back.
+
+    Where joins follow each other in a loop this serves better than a
+    checkpoint: the planner sees the table's real size, while the size it
+    assumes for a checkpoint multiplies with every join before it.
+    """
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, spread: Column, how: str = "inner",
                 salts: int = 8) -> DataFrame:
     """Equi-join on ``key`` where one key may hold a large share of ``left``.
