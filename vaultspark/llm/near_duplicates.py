@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from vaultspark.llm.words import WORD_BASE, Words, mixed, runs, slices, words_of
 BANDS = 20
 BAND_SIZE = 4
 PARTNERS_PER_TASK = 200
+# Members of a band that are compared as one block, and rows that one task call holds.
+BLOCK = 300
+ROWS_PER_CALL = 5_000
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -92,6 +96,44 @@ def _sets(size: int):
     return run
 
 
+def common_elements(sets: list[np.ndarray], width: int = 20_000) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets."""
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = times > 1
+    column = (np.cumsum(shared) - 1)[element]
+    owner, column = owner[shared[element]], column[shared[element]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for begin in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(column, [begin, begin + width])
+        part = np.zeros((len(sets), width), np.float32)
+        part[owner[a:b], column[a:b] - begin] = 1
+        common += part @ part.T
+    return common
+
+
+def _tile_links(percent: int):
+    def links(frame: pd.DataFrame) -> pd.DataFrame:
+        """For each tile, one link between any two components that a similar pair connects."""
+        found = [np.zeros((0, 2), np.int64)]
+        for _, tile in frame.groupby("tile"):
+            sets = list(tile["shingles"])
+            sizes, common = np.array([len(s) for s in sets]), common_elements(sets)
+            component, block = tile["component"].to_numpy(), tile["block"].to_numpy()
+            similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+            wanted = component[:, None] < component
+            if tile["across"].all():
+                wanted &= block[:, None] != block
+            a, b = np.nonzero(similar & wanted)
+            _, one = np.unique(np.stack([component[a], component[b]], axis=1), axis=0, return_index=True)
+            nodes = tile["node"].to_numpy()
+            found.append(np.stack([nodes[a[one]], nodes[b[one]]], axis=1))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+    return links
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` % in common, directly or by a chain.
 
@@ -105,7 +147,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Documents with equal sets are one node.  Nodes that share a band are first
     compared with one node of that band, which is linear in the band and joins
     nearly all true groups; then only members that are still in different
-    components are compared with each other.  Every link is checked on the
+    components are compared, block by block, with each other.  Every link is checked on the
     full shingle sets.
     """
     found = _groups(docs, shingle_words, percent)
@@ -146,11 +188,16 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     links = written(_confirmed(pairs, sets, percent))
     groups = written(components(links))
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_members = written(salted_join(placed, split.select("key"), "key", F.col("node")).where("node != pivot"))
-    left, right = (open_members.select("key", F.col("node").alias(n), F.col("component").alias(f"{n}_in")) for n in "ab")
-    rest = written(left.join(right, "key").where("a_in < b_in").select("a", "b").distinct())
-    more = written(_confirmed(rest, sets, percent))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.count("*").alias("members")).where("low != high and members > 2")
+    rest = salted_join(placed, split.select("key", "members"), "key", F.col("node")).withColumn(
+        "blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    tiles = written(rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "node", "component", "block", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
+        (F.col("block") != F.col("other")).alias("across")))
+    calls = 1 + tiles.count() // ROWS_PER_CALL
+    more = written(tiles.join(sets, "node").withColumn("call", F.pmod("tile", F.lit(calls))).groupBy("call").applyInPandas(
+        _tile_links(percent), "a long, b long"))
     if not more.isEmpty():
         groups = written(components(links.union(more)))
 
