@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +67,7 @@ class Encoded(dict):
         self.ranks = ranks
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = np.array(merged(piece.encode(), self.ranks), np.int32).tobytes()
+        self[piece] = ids = array("i", merged(piece.encode(), self.ranks)).tobytes()
         return ids
 
 
@@ -86,7 +88,9 @@ def _encoder(ranks: dict[bytes, int], carried: list[int], names: list[str]):
 def _decoder(tokens: dict[int, bytes], carried: list[int], names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids or ())) for ids in batch.column("token_ids").to_pylist()]
+            lists = batch.column("token_ids")
+            ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
+            texts = [b"".join(map(tokens.__getitem__, ids[a:b].tolist())) for a, b in zip([0, *ends], ends, strict=False)]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in carried), pa.array(texts, pa.binary())], names=names)
     return run
 
