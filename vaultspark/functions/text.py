@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted field (doubled quotes inside) or an unquoted one.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-CSV_LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
-# Each field preceded by a comma, so every match is non-empty.
-_FIELD_AFTER_COMMA = rf',("(?:[^"]|"")*"|[^,"]*)'
+# A double-quoted field with doubled quotes inside. Possessive repeats keep the
+# matcher from recursing, so a field may be of any length.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^,"]*+)'
+CSV_LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
+# Each field preceded by a comma, so every match is non-empty. A field with a
+# stray quote runs to the next comma and is kept whole.
+_FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|$)|[^,]*+)"
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -36,7 +39,7 @@ def csv_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Field text: quotes removed and doubled quotes undone; an empty field (quoted or not) is NULL."""
-    quoted = field.startswith('"')
+    quoted = field.rlike(f"^{_QUOTED}$")
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     return (F.when(field.isNull() | (field == "") | (field == '""'), F.lit(None).cast("string"))
             .when(quoted, inner)

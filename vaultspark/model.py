@@ -35,7 +35,7 @@ class LoadContext:
 
     @staticmethod
     def new() -> "LoadContext":
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         return LoadContext(load_ts=now, load_id=f"load-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
 
 

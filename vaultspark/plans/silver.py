@@ -104,7 +104,7 @@ def link_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault.link_measures(current_lines(feeds.order_items(spark, data_dir)))
 
 
-DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
+DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def vault_incremental_keys(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -123,7 +123,7 @@ def vault_incremental_keys(spark: SparkSession, data_dir: str, cutoff: dt.dateti
     new_keys = vault.new_hub_keys(store.read("hub_customer"), incoming, "customer_id", "customer_key")
     store.write(new_keys, "staged_new_keys")
     staged = store.read("staged_new_keys")
-    store.write(staged, "hub_customer", mode="append")
+    store.write(store.read("hub_customer").unionByName(staged), "hub_customer")
     return staged
 
 

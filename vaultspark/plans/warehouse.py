@@ -54,15 +54,16 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int =
         return {name: f.result() for name, f in futures.items()}
 
 
-def vault_snapshot_tables(source: Callable[[str], DataFrame], delimiter: str = retail.LINK_DELIMITER
-                          ) -> dict[str, DataFrame]:
-    """The eight snapshot vault tables built lazily from ``source(bronze_table_name)``."""
+def vault_snapshot_tables(source: Callable[[str], DataFrame], delimiter: str = retail.LINK_DELIMITER,
+                          names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """The snapshot vault tables (all eight, or ``names``) built lazily from ``source(bronze_table_name)``."""
+    wanted = lambda spec: names is None or spec.name in names
     out: dict[str, DataFrame] = {}
-    for h in retail.HUBS:
+    for h in filter(wanted, retail.HUBS):
         out[h.name] = vault.hub(source(h.source), h.key, h.key_alias)
-    for link_spec in retail.LINKS:
+    for link_spec in filter(wanted, retail.LINKS):
         out[link_spec.name] = vault.link(source(link_spec.source), link_spec.keys, delimiter)
-    for s in retail.SATELLITES:
+    for s in filter(wanted, retail.SATELLITES):
         out[s.name] = vault.satellite(source(s.source), s.key, s.attributes)
     return out
 
@@ -132,8 +133,14 @@ class Warehouse:
         return vault_snapshot_tables(source, self.delimiter)
 
     def build_vault(self) -> dict[str, int]:
-        """Read bronze, write the three hubs, two links and three satellites."""
-        tables = self.vault_tables(self.bronze_table)
+        """Read bronze, write the three hubs, two links and three satellites.
+
+        Tables whose bronze source is missing are left out; a failed write is raised.
+        """
+        present = {s.table for s in retail.SOURCES if self.bronze.exists(s.table)}
+        specs = [*retail.HUBS, *retail.LINKS, *retail.SATELLITES]
+        some = {table: self.bronze_table(table) for table in present}
+        tables = vault_snapshot_tables(some.__getitem__, self.delimiter, tuple(s.name for s in specs if s.source in present))
         results = run_concurrently({name: (lambda n=name, df=df: self.silver.write(df, n))
                                     for name, df in tables.items()})
         for name, r in results.items():

@@ -17,25 +17,10 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None,
-               spread: bool = True) -> DataFrame:
-    """Read a landed table; with ``spread``, a table stored in fewer splits than the
-    cluster has cores is dealt round-robin over all cores.
-
-    A feed written as one large row group is scanned by a single task, and
-    every per-row step after it (hashing, parsing, map-side sorts and partial
-    aggregates) would run in that task.  Tables with enough splits are left
-    as they are.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(feed_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() * 2 <= cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read a landed table, with its declared schema where one is given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(feed_path(data_dir, name))
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,15 +125,19 @@ def parse_json_lines(lines: DataFrame) -> Parsed:
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     staged = lines.select("file_name", "line_no", "line", text.alias("_text")).where(F.col("_text") != "")
-    v = F.try_parse_json(F.col("_text"))
-    staged = staged.withColumn("_v", v).withColumn("_shape", F.schema_of_variant(F.col("_v")))
+    # Inside brackets, text after the object is an error or a second element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]")))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    staged = staged.withColumn("_v", F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))).withColumn("_shape", F.schema_of_variant(F.col("_v")))
     t = {f: _json_type(F.col("_v"), f) for f in ORDER_JSON_FIELDS}
     absent = {f: t[f].isNull() | (t[f] == "VOID") for f in ORDER_JSON_FIELDS}
     order_date = F.try_variant_get(F.col("_v"), "$.order_date", "string")
     amount = F.try_variant_get(F.col("_v"), "$.total_amount", "decimal(10,2)")
     amount_scale = F.regexp_extract(t["total_amount"], r"^DECIMAL\(\d+,(\d+)\)$", 1)
     amount_ok = ((t["total_amount"] == "BIGINT")
-                 | (t["total_amount"].startswith("DECIMAL(") & (amount_scale.cast("int") <= 2))) & amount.isNotNull()
+                 | (t["total_amount"].startswith("DECIMAL(") & (amount_scale.cast("int") <= 2))
+                 | ((t["total_amount"] == "DOUBLE") & (amount.cast("double") == F.try_variant_get(
+                     F.col("_v"), "$.total_amount", "double")))) & amount.isNotNull()
     reason = (F.when(F.col("_v").isNull(), "malformed_json")
               .when(~F.col("_shape").startswith("OBJECT"), "not_an_object")
               .when(absent["order_id"] | (t["order_id"] != "BIGINT"), "bad_order_id")

@@ -1,12 +1,14 @@
 """Warehouse tables addressed as a root folder plus a table name.
 
-A load writes each snapshot table once into its own folder (a fresh root per
-run), so no existing table is ever replaced or removed; the row count of a
+Every write of a table makes a new version folder, and readers take the newest
+complete one.  So a rerun at the same root replaces each table without
+removing anything, and readers never see half a write.  The row count of a
 write is observed while writing, so no second scan is needed.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,17 +26,26 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def versions(self, name: str) -> list[str]:
+        """Complete versions of a table, oldest first."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = files.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "version-*/_SUCCESS")) or []
+        return sorted(status.getPath().getParent().getName() for status in done)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        """The newest complete version; an absent table raises, as an absent path does."""
+        newest = (self.versions(name) or ["version-none"])[-1]
+        return self.spark.read.format(self.fmt).load(f"{self.path(name)}/{newest}")
 
-    def write(self, df: DataFrame, name: str, mode: str = "errorifexists",
-              partition_by: tuple[str, ...] = ()) -> int:
-        """Write ``df`` as table ``name`` and return the rows written."""
+    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> int:
+        """Write ``df`` as the new version of table ``name`` and return the rows written."""
         obs = Observation(f"rows_{name}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).mode(mode)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
+        writer.save(f"{self.path(name)}/version-{time.time_ns():020d}")
         return int(obs.get["rows"])
 
     def exists(self, name: str) -> bool:
