@@ -62,6 +62,29 @@ def test_file_by_file_load_with_late_file_equals_full_history(spark):
                                                 tables=("sat_order_details", "hub_order")) == 0
 
 
+def test_end_dates_are_restated_after_each_batch(spark):
+    data_dir = _order_feed_dir(spark)
+    root = tempfile.mkdtemp(prefix="vault-")
+    seen = []
+    for _ in range(4):
+        incremental.load_vault_incrementally(spark, data_dir, root, files_per_batch=1, max_batches=1,
+                                             tables=("sat_order_details",))
+        versions = incremental.order_versions_dated(spark, root).where("order_id = 1").collect()
+        seen.append(sorted((v.effective_date.day, v.end_date.day if v.end_date else None) for v in versions))
+    # The last file lands late and takes over the start of the version between days 1 and 4.
+    assert seen == [[(1, None)], [(1, 3), (3, None)], [(1, 3), (3, 4), (4, None)], [(1, 2), (2, 4), (4, None)]]
+
+
+def test_batch_filter_reaches_the_feed_scan(spark):
+    data_dir = _order_feed_dir(spark)
+    plans = []
+    incremental._run(incremental.BatchedStore(spark, tempfile.mkdtemp(prefix="bronze-")),
+                     {"orders": incremental.feeds.orders(spark, data_dir)},
+                     lambda rows, batch: plans.append(rows["orders"]._jdf.queryExecution().executedPlan().toString()),
+                     2, 1)
+    assert "PushedFilters: [" in plans[0] and "source_file" in plans[0].split("PushedFilters: [")[1].split("]")[0]
+
+
 def test_stopped_run_resumes_without_gaps_or_duplicates(spark):
     data_dir = _order_feed_dir(spark)
     root = tempfile.mkdtemp(prefix="bronze-")
@@ -86,15 +109,15 @@ def test_streams_survive_restarts_and_match_batch_results(spark):
     for files in (["o/f1", "o/f3"], ["o/f4"], ["o/f2"]):
         feed.where(F.col("source_file").isin(files)).write.mode("append").parquet(landing)
         jobs.run_available(jobs.observation_stream(spark, landing, retail.ORDER_SCHEMA, "order_id", ("status",),
-                                                   sink, ckpt))
+                                                   sink, ckpt, max_files_per_trigger=1))
         jobs.run_available(jobs.hub_stream(spark, landing, retail.ORDER_SCHEMA, "order_id", "order_key",
-                                           hub_sink, hub_ckpt))
+                                           hub_sink, hub_ckpt, max_files_per_trigger=1))
     # A restart with nothing new changes nothing.
     jobs.run_available(jobs.hub_stream(spark, landing, retail.ORDER_SCHEMA, "order_id", "order_key",
                                        hub_sink, hub_ckpt))
-    got = jobs.status_history(spark.read.parquet(sink).drop("_batch"))
+    got = jobs.status_history(spark.read.parquet(sink))
     rows = sorted((r.order_id, r.valid_from.day, r.status, r.valid_to.day if r.valid_to else None)
                   for r in got.collect())
     assert rows == [(1, 1, "PENDING", 2), (1, 2, "COMPLETED", 4), (1, 4, "PENDING", None), (2, 1, "PENDING", None)]
-    hub = sorted((r.order_key, r.first_landed) for r in spark.read.parquet(hub_sink).collect())
+    hub = sorted((r.order_key, r.first_landed) for r in jobs.hub_keys(spark, hub_sink, "order_key").collect())
     assert hub == [(1, dt.datetime(2024, 1, 1, 2)), (2, dt.datetime(2024, 1, 1, 2))]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultspark.functions.calendar import is_weekend
 from vaultspark.operators.ranking import dense_rank_desc
+from vaultspark.operators.spread import spread_join
 
 
 def orders_per_customer(link_customer_order: DataFrame) -> DataFrame:
@@ -86,13 +87,14 @@ def vault_product_orders(hub_product: DataFrame, link: DataFrame, hub_order: Dat
     ``product_names`` is (product_id, product_name) and ``order_dates`` is
     (order_id, order_date), both distinct latest values.
     """
-    joined = (link.select("order_hash_key", "product_hash_key", "quantity")
-              .join(hub_product.select(F.col("hash_key").alias("product_hash_key"), "product_key"),
-                    "product_hash_key")
-              .join(hub_order.select(F.col("hash_key").alias("order_hash_key"), "order_key"), "order_hash_key"))
     names = product_names.select(F.col("product_id").alias("product_key"), "product_name")
     dates = order_dates.select(F.col("order_id").alias("order_key"), "order_date")
-    return (joined.join(names, "product_key").join(dates, "order_key")
+    products = hub_product.select(F.col("hash_key").alias("product_hash_key"), "product_key").join(names, "product_key")
+    orders = hub_order.select(F.col("hash_key").alias("order_hash_key"), "order_key").join(dates, "order_key")
+    # One product can be on a large share of all lines.
+    sold = spread_join(link.select("order_hash_key", "product_hash_key", "quantity"), products, "product_hash_key",
+                       ["order_hash_key"])
+    return (sold.join(orders, "order_hash_key")
             .select("product_key", "order_key", "product_name", "order_date", "quantity"))
 
 
@@ -101,7 +103,7 @@ def monthly_sales_by_category(fact: DataFrame, categories: DataFrame) -> DataFra
     monthly = (fact.withColumn("month", F.trunc("date_key", "month").cast("date"))
                .groupBy("product_id", "month", "order_id")
                .agg(F.sum("line_total").alias("_sales"), F.sum("quantity").alias("_qty")))
-    joined = monthly.join(categories.select("product_id", "category"), "product_id")
+    joined = spread_join(monthly, categories.select("product_id", "category"), "product_id", ["order_id"])
     return joined.groupBy("month", "category").agg(
         F.sum("_sales").cast("decimal(38,2)").alias("total_sales"),
         F.sum("_qty").cast("bigint").alias("total_quantity"),

@@ -8,6 +8,8 @@ quantities and prices.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,15 +146,23 @@ def dim_product_scd2(end_dated_versions: DataFrame) -> DataFrame:
 
 
 def point_in_time(lines: DataFrame, versions: DataFrame, at: str = "order_time",
-                  key: str = "customer_id", attributes: tuple[str, ...] = ("state", "zip_code", "email")) -> DataFrame:
+                  key: str = "customer_id", attributes: tuple[str, ...] = ("state", "zip_code", "email"),
+                  until: dt.datetime | None = None) -> DataFrame:
     """Attach the attributes of the version of ``key`` valid at each line's ``at`` time.
 
-    A range join: equality on the key plus the half-open interval test, so
-    Spark plans it as an equi-join on the key with a filter, never a cross
-    product.  Lines without a matching version keep NULL attributes.
+    Each version is repeated for the months it is valid in, so a line meets
+    only its key's versions of its own month, and a key with many lines is
+    spread over months.  ``until`` is a time that no line comes after; without
+    it the latest line is looked up first.  Lines without a matching version
+    keep NULL attributes.
     """
+    if until is None:
+        until = lines.agg(F.max(at)).first()[0]
+    first = F.trunc("effective_date", "month")
+    last = F.greatest(first, F.trunc(F.least("end_date", F.lit(until).cast("timestamp")), "month"))
     v = versions.select(F.col(key).alias("_vkey"), F.col("effective_date").alias("_from"),
-                        F.col("end_date").alias("_to"), *attributes)
-    cond = ((lines[key] == v["_vkey"]) & (lines[at] >= v["_from"])
+                        F.col("end_date").alias("_to"), *attributes,
+                        F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("_month"))
+    cond = ((lines[key] == v["_vkey"]) & (F.trunc(lines[at], "month") == v["_month"]) & (lines[at] >= v["_from"])
             & (v["_to"].isNull() | (lines[at] < v["_to"])))
-    return lines.join(v, cond, "left").drop("_vkey", "_from", "_to")
+    return lines.join(v, cond, "left").drop("_vkey", "_from", "_to", "_month")

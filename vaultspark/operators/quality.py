@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultspark.functions.hashing import composite_hash_key, composite_key_text, hash_key
+from vaultspark.operators.spread import spread_join
 
 
 def _stack(frames: list[DataFrame]) -> DataFrame:
@@ -66,10 +67,8 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def volume(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per table plus a 'total' row."""
-    counts = row_counts(tables)
-    total = counts.agg(F.sum("row_count").cast("bigint").alias("row_count")).select(
-        F.lit("total").alias("table_name"), "row_count")
-    return counts.unionByName(total)
+    return (row_counts(tables).rollup("table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
+            .select(F.coalesce("table_name", F.lit("total")).alias("table_name"), "row_count"))
 
 
 def null_cells(tables: dict[str, DataFrame]) -> DataFrame:
@@ -111,11 +110,14 @@ def unique_keys(columns: dict[str, DataFrame]) -> DataFrame:
                    for key, df in columns.items()])
 
 
-def ranges(specs: list[tuple[str, str, DataFrame]]) -> DataFrame:
-    """Min and max of each (table, column) over non-NULL values, written as text."""
-    return _stack([df.agg(F.min(col).cast("string").alias("min_value"), F.max(col).cast("string").alias("max_value"))
-                   .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "min_value", "max_value")
-                   for table, col, df in specs])
+def ranges(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """Min and max of the named columns of each table over non-NULL values, written as text."""
+    frames = []
+    for name, (df, cols) in tables.items():
+        found = df.agg(F.array(*[F.struct(F.lit(c).alias("column_name"), F.min(c).cast("string").alias("min_value"),
+                                          F.max(c).cast("string").alias("max_value")) for c in cols]).alias("_ranges"))
+        frames.append(found.select(F.lit(name).alias("table_name"), F.inline("_ranges")))
+    return _stack(frames)
 
 
 def reconcile_counts(manifest: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -163,7 +165,8 @@ def vault_integrity(hubs: dict[str, DataFrame], links: dict[str, tuple[DataFrame
         marked = df.select(*[hash_key(k).alias(f"_p{i}") for i, k in enumerate(keys)])
         for i, parent in enumerate(parents):
             hh = hub_hashes(parent).select(F.col("hash_key").alias(f"_p{i}"), F.lit(True).alias(f"_ok{i}"))
-            marked = marked.join(hh, f"_p{i}", "left")
+            others = [f"_p{j}" for j in range(len(keys)) if j != i]
+            marked = spread_join(marked, hh, f"_p{i}", others, "left")
         ok = reduce(lambda a, b: a & b, [F.coalesce(F.col(f"_ok{i}"), F.lit(False)) for i in range(len(parents))])
         orphans = marked.agg(F.count_if(~ok).cast("bigint").alias("orphan_rows"))
         frames.append(_side_by_side(dups(df, ["hash_key"]), orphans)
@@ -184,12 +187,13 @@ def hash_consistency(tables: dict[str, tuple[DataFrame, tuple[str, ...]]], delim
     frames = []
     for name, (df, keys) in tables.items():
         recomputed = hash_key(keys[0]) if len(keys) == 1 else composite_hash_key(list(keys), delimiter)
-        mismatched = df.agg(F.count_if(~F.col("hash_key").eqNullSafe(recomputed)).cast("bigint").alias("mismatched_rows"))
-        shared = (df.where(F.col("hash_key").isNotNull()).select("hash_key", *keys).distinct()
-                  .groupBy("hash_key").count()
-                  .agg(F.count_if(F.col("count") > 1).cast("bigint").alias("shared_hashes")))
-        frames.append(_side_by_side(mismatched, shared).select(F.lit(name).alias("table_name"), "mismatched_rows",
-                                                          "shared_hashes"))
+        per_tuple = df.groupBy("hash_key", *keys).agg(F.count(F.lit(1)).alias("_rows"))
+        wrong = F.when(F.col("hash_key").eqNullSafe(recomputed), 0).otherwise(F.col("_rows"))
+        per_hash = per_tuple.groupBy("hash_key").agg(F.count(F.lit(1)).alias("_tuples"), F.sum(wrong).alias("_wrong"))
+        frames.append(per_hash.agg(
+            F.coalesce(F.sum("_wrong"), F.lit(0)).cast("bigint").alias("mismatched_rows"),
+            F.count_if(F.col("hash_key").isNotNull() & (F.col("_tuples") > 1)).cast("bigint").alias("shared_hashes"))
+            .select(F.lit(name).alias("table_name"), "mismatched_rows", "shared_hashes"))
     return _stack(frames)
 
 

@@ -33,7 +33,7 @@ def row_index(df: DataFrame, order: list[Column], index_col: str = "index") -> D
     """Add ``index_col`` = 1-based position of each row in ``order``."""
     sorted_df, offsets = _sorted_with_offsets(df, order, F.count(F.lit(1)))
     w = Window.partitionBy("_pid").orderBy(*order)
-    return (sorted_df.join(F.broadcast(offsets), "_pid")
+    return (sorted_df.join(offsets, "_pid")
             .withColumn(index_col, F.col("_offset") + F.row_number().over(w))
             .drop("_pid", "_offset"))
 
@@ -50,6 +50,6 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", nulls_las
     distinct_values = F.count_distinct(col) + F.max(col.isNull().cast("int"))
     sorted_df, offsets = _sorted_with_offsets(df, order, distinct_values)
     w = Window.partitionBy("_pid").orderBy(*order)
-    return (sorted_df.join(F.broadcast(offsets), "_pid")
+    return (sorted_df.join(offsets, "_pid")
             .withColumn(rank_col, (F.col("_offset") + F.dense_rank().over(w)).cast("int"))
             .drop("_pid", "_offset"))

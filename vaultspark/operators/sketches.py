@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,12 +50,10 @@ def heavy_hitters(df: DataFrame, column: str, support: float, count_alias: str =
     candidates = [c for c in candidates if c is not None]
     if not candidates:
         return spark.createDataFrame([], f"{column} {data_type.simpleString()}, {count_alias} bigint")
-    # One pass counts every candidate and the total (at most 1 / (slack * support) counters).
-    counted = df.agg(F.count(F.lit(1)).alias("_n"),
-                     *[F.count_if(F.col(column) == F.lit(c).cast(data_type)).alias(f"_c{i}")
-                       for i, c in enumerate(candidates)])
-    pairs = F.array(*[F.struct(F.lit(c).cast(data_type).alias(column), F.col(f"_c{i}").alias(count_alias))
-                      for i, c in enumerate(candidates)])
-    return (counted.select("_n", F.inline(pairs))
-            .where(F.col(count_alias) >= F.lit(support) * F.col("_n"))
+    # One pass: a group per candidate, and one group of all other rows, which counts in the total only.
+    candidate = F.when(F.col(column).isin(candidates), F.col(column))
+    counted = df.groupBy(candidate.alias(column)).agg(F.count(F.lit(1)).alias(count_alias))
+    total = F.sum(count_alias).over(Window.partitionBy())
+    return (counted.withColumn("_n", total)
+            .where(F.col(column).isNotNull() & (F.col(count_alias) >= F.lit(support) * F.col("_n")))
             .select(column, F.col(count_alias).cast("bigint").alias(count_alias)))

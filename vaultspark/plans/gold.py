@@ -80,7 +80,8 @@ def fact_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     first_seen = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.min("extract_ts").alias("order_time"))
     lines = sales_fact_measured(spark, data_dir).join(first_seen, "order_id", "left")
-    joined = marts.point_in_time(lines, customer_versions_end_dated(spark, data_dir))
+    newest = orders.agg(F.max("extract_ts")).first()[0]
+    joined = marts.point_in_time(lines, customer_versions_end_dated(spark, data_dir), until=newest)
     return joined.select("order_id", "product_id", "customer_id", "line_total", "state", "zip_code", "email")
 
 

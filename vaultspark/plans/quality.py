@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vaultspark import retail
 from vaultspark.operators import quality, sketches
 from vaultspark.plans.warehouse import vault_snapshot_tables
+from vaultspark.session import checkpointed
 from vaultspark.sources import feeds
 
 KEY_COLUMNS = {s.table: s.keys for s in retail.SOURCES}
@@ -59,8 +60,8 @@ def dq_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min and max of key ids, order amounts, prices and order dates, as text."""
     c, p, o = feeds.customers(spark, data_dir), feeds.products(spark, data_dir), feeds.orders(spark, data_dir)
-    return quality.ranges([("customers", "customer_id", c), ("products", "product_id", p), ("products", "price", p),
-                           ("orders", "order_id", o), ("orders", "total_amount", o), ("orders", "order_date", o)])
+    return quality.ranges({"customers": (c, ("customer_id",)), "products": (p, ("product_id", "price")),
+                           "orders": (o, ("order_id", "total_amount", "order_date"))})
 
 
 def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +91,16 @@ def _snapshot_from_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFr
 
 
 def dq_vault_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duplicate primary keys and rows without a parent hub in each vault table."""
+    """Duplicate primary keys and rows without a parent hub in each vault table.
+
+    The keys of every vault table are built from the feeds once, since each is read for several tests.
+    """
     tables = _snapshot_from_feeds(spark, data_dir)
-    hubs = {h.name: tables[h.name] for h in retail.HUBS}
-    links = {link.name: (tables[link.name], link.keys, link.hubs) for link in retail.LINKS}
-    sats = {s.name: (tables[s.name], s.hub) for s in retail.SATELLITES}
+    hubs = {h.name: checkpointed(tables[h.name].select("hash_key")) for h in retail.HUBS}
+    links = {link.name: (checkpointed(tables[link.name].select("hash_key", *link.keys)), link.keys, link.hubs)
+             for link in retail.LINKS}
+    sats = {s.name: (checkpointed(tables[s.name].select("hash_key", "load_timestamp")), s.hub)
+            for s in retail.SATELLITES}
     return quality.vault_integrity(hubs, links, sats)
 
 

@@ -22,7 +22,7 @@ BROADCAST_LIMIT = 10 * 1024 * 1024
 
 
 def build_session(master: str = "local[*]", app_name: str = "vaultspark",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the warehouse relies on.
 
     UTC session time so calendar dates of timestamps are stable, AQE on so
@@ -30,14 +30,14 @@ def build_session(master: str = "local[*]", app_name: str = "vaultspark",
     join partitions are split, small sides become broadcasts only once their
     real size is known), and no web UI.  A join side is broadcast only when
     its planned or measured size is under ``BROADCAST_LIMIT``; beyond it the
-    join is a shuffle join.  The fair scheduler lets concurrent table writes
+    join is a shuffle join.  The number of shuffle partitions is the cluster's
+    own setting unless ``shuffle_partitions`` names one.  The fair scheduler lets concurrent table writes
     of one load share the cores.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -47,6 +47,8 @@ def build_session(master: str = "local[*]", app_name: str = "vaultspark",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.scheduler.mode", "FAIR")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from vaultspark.functions.hashing import hash_key
@@ -40,69 +39,56 @@ def bronze_stream(spark: SparkSession, landing: str, schema: StructType, sink: s
             .outputMode("append").trigger(availableNow=True).start())
 
 
-HUB_STATE_SCHEMA = "seen boolean"
+def _append_updates(rows: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append the groups that each micro-batch changed, tagged with its batch id.
 
-
-def _first_sighting(key_alias: str, record_source: str):
-    """Stateful step per business key: emit the key once, at its first micro-batch.
-
-    The key's state only records that it was emitted, so later sightings
-    (re-sends, restarts replaying a batch) add nothing.  Within the first
-    micro-batch the earliest landing time of the key's rows is taken; since
-    files are read in arrival order, that is the key's first landing.
+    A micro-batch replayed after a failure appends the same rows again; the
+    readers below collapse them, so nothing is overwritten.
     """
-    def step(key, frames, state):
-        import pandas as pd
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        first = min(frame["landed_ts"].min() for frame in frames)
-        state.update((True,))
-        yield pd.DataFrame({key_alias: [key[0]], "first_landed": [first], "record_source": [record_source]})
-    return step
+    return (rows.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def hub_stream(spark: SparkSession, landing: str, schema: StructType, key: str, key_alias: str, sink: str,
                checkpoint: str, max_files_per_trigger: int = 64) -> StreamingQuery:
-    """Add each new non-NULL key to the hub once, with the earliest landing time seen for it.
+    """Maintain the earliest landing time of each non-NULL key; ``hub_keys`` reads the hub.
 
-    Seen keys live in the streaming state store, so each micro-batch costs
-    lookups for its own keys only (no scan of the hub); the hash key is a
-    native expression on the operator's output, and the file sink's commit
-    log makes the output exactly once across restarts.
+    The state is one time per key, and each micro-batch touches its own keys
+    only.  The order of arrival doesn't matter.
     """
     rows = landing_stream(spark, landing, schema, max_files_per_trigger)
-    out_schema = f"{key_alias} bigint, first_landed timestamp, record_source string"
-    first = (rows.where(F.col(key).isNotNull()).select(key, "landed_ts").groupBy(key)
-             .applyInPandasWithState(_first_sighting(key_alias, RECORD_SOURCE), out_schema, HUB_STATE_SCHEMA,
-                                     "append", GroupStateTimeout.NoTimeout))
-    hub = first.select(key_alias, hash_key(key_alias).alias("hash_key"), "first_landed", "record_source")
-    return (hub.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    first = (rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(key_alias))
+             .agg(F.min("landed_ts").alias("first_landed")))
+    return _append_updates(first, sink, checkpoint)
+
+
+def hub_keys(spark: SparkSession, sink: str, key_alias: str) -> DataFrame:
+    """The hub kept by ``hub_stream``: one row per key with its hash and first landing time."""
+    first = spark.read.parquet(sink).groupBy(key_alias).agg(F.min("first_landed").alias("first_landed"))
+    return first.select(key_alias, hash_key(key_alias).alias("hash_key"), "first_landed",
+                        F.lit(RECORD_SOURCE).alias("record_source"))
 
 
 def observation_stream(spark: SparkSession, landing: str, schema: StructType, key: str, attributes: tuple[str, ...],
                        sink: str, checkpoint: str, max_files_per_trigger: int = 64) -> StreamingQuery:
-    """Keep the distinct (key, extract time, attributes) observations of a stream.
+    """Append (key, extract time, attributes) of every landed row, exactly once and without state.
 
-    Duplicates are dropped against the streaming state store (exact: equal
-    digests mean equal tuples), and the file sink writes each new
-    observation exactly once.  Versions are then derived by extract time
-    (see ``status_history``), so a late file that lands after newer extracts
-    still takes its place in the history.
+    Repeats are dropped where the history is read (see ``status_history``),
+    so memory doesn't grow with the stream, and a late file that lands after
+    newer extracts still takes its place in the history.
     """
     rows = landing_stream(spark, landing, schema, max_files_per_trigger)
-    obs = history.observations(rows, key, attributes)
-    return (obs.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    seen = rows.where(F.col(key).isNotNull()).select(key, "extract_ts", *attributes)
+    return (seen.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())
 
 
 def status_history(observations: DataFrame, key: str = "order_id", value: str = "status") -> DataFrame:
     """Versions of ``value`` per key by extract time with their validity (valid_from, valid_to)."""
-    versions = history.version_flags(observations, key).where("_is_version")
-    dated = history.end_dated(versions.select(key, value, F.col("extract_ts").alias("load_timestamp")), key=key)
+    dated = history.end_dated(history.sat_versions(observations, key, (value,)), key=key)
     return dated.select(key, value, F.col("effective_date").alias("valid_from"), F.col("end_date").alias("valid_to"))
 
 
@@ -112,10 +98,7 @@ def daily_sales_stream(spark: SparkSession, landing: str, schema: StructType, si
 
     Lateness is decided per row (landed before created_date + N days at
     00:00 UTC), so late rows are tallied instead of dropped; the state is
-    one row per day.  Each micro-batch appends the days it changed, tagged
-    with its batch id; ``latest_daily_sales`` reads the newest row per day.
-    A replayed micro-batch appends the same rows again, which that read
-    collapses, so nothing is overwritten.
+    one row per day.  ``latest_daily_sales`` reads the newest row per day.
     """
     rows = landing_stream(spark, landing, schema, max_files_per_trigger)
     cutoff = F.timestamp_seconds(F.unix_date(F.date_add(F.col("created_date"), late_after_days)).cast("long") * 86400)
@@ -125,11 +108,7 @@ def daily_sales_stream(spark: SparkSession, landing: str, schema: StructType, si
         F.sum(F.when(on_time, F.col("total_price"))).cast("decimal(38,2)").alias("revenue"),
         F.count_if(~on_time | on_time.isNull()).cast("bigint").alias("late_lines"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
-
-    return (daily.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return _append_updates(daily, sink, checkpoint)
 
 
 def latest_daily_sales(spark: SparkSession, sink: str) -> DataFrame:
