@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultspark import retail
 from vaultspark.model import LoadContext
 from vaultspark.operators import reports
-from vaultspark.plans.warehouse import LINEAGE_COLUMNS, Warehouse, add_lineage
+from vaultspark.plans.warehouse import LINEAGE_COLUMNS, Warehouse, add_lineage, ingest_succeeded
 from vaultspark.sources import feeds
+from vaultspark.sources.readers import read_csv_source
 
 BRONZE_TABLES = tuple(s.table for s in retail.SOURCES)
 VAULT_KINDS = ({h.name: "hub" for h in retail.HUBS} | {link.name: "link" for link in retail.LINKS}
@@ -28,6 +29,15 @@ def bronze_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint")
 
 
+def bronze_from_csv(spark: SparkSession, landing: str) -> Warehouse:
+    """Load landed CSV folders, one per source table under ``landing``, to bronze with their declared types."""
+    wh = Warehouse.fresh(spark, "bronze-csv")
+    loaded = wh.ingest(landing, reader=lambda spec: read_csv_source(spark, f"{landing}/{spec.table}", spec.schema))
+    if not ingest_succeeded(loaded):
+        raise RuntimeError(f"not every table was loaded: {loaded}")
+    return wh
+
+
 def bronze_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, then report rows, columns and lineage presence of each bronze table."""
     wh = Warehouse.fresh(spark, "bronze-verify")

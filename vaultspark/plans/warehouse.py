@@ -8,6 +8,7 @@ idle while a large one finishes.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
@@ -25,6 +26,8 @@ from vaultspark.sources.store import TableStore
 
 LINEAGE_COLUMNS = ("ingestion_timestamp", "source_system", "source_file", "load_id")
 
+log = logging.getLogger(__name__)
+
 
 def add_lineage(df: DataFrame, ctx: LoadContext, source_file: str | None = None) -> DataFrame:
     """Bronze lineage: ingestion time, source system and load id of the run.
@@ -107,7 +110,7 @@ class Warehouse:
         ``reader`` reads one source (default: the Parquet feed under
         ``data_dir`` with its declared schema; ``sources.readers`` has CSV
         and JSON readers).  A feed that cannot be read or written is
-        reported 'failed' and the others still load.  Returns
+        reported 'failed', with its error in the log, and the others still load.  Returns
         (table_name, status, rows_written).
         """
         specs = [s for s in retail.SOURCES if tables is None or s.table in tables]
@@ -121,6 +124,8 @@ class Warehouse:
         out = []
         for s in specs:
             r = results[s.table]
+            if isinstance(r, Exception):
+                log.error("bronze table %s was not loaded: %s", s.table, r)
             out.append((s.table, "failed", 0) if isinstance(r, Exception) else (s.table, "success", int(r)))
         return out
 
