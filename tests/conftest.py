@@ -6,7 +6,8 @@ import pytest
 
 from vaultspark.session import build_session
 
-FEEDS = ("customer_feed", "product_feed", "order_feed", "order_item_feed", "landing_lines", "load_manifest")
+FEEDS = ("customer_feed", "product_feed", "order_feed", "order_item_feed", "landing_lines", "load_manifest",
+         "orders", "lineitem")
 
 
 def data_dir(scale: str) -> str:

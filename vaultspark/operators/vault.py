@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultspark.functions.hashing import composite_hash_key, hash_key
@@ -71,6 +71,20 @@ def link_hub_hash_keys(df: DataFrame, keys: tuple[str, ...] | list[str], delimit
         *[hash_key(k).alias(hub_hash_column(k)) for k in keys])
 
 
+def hash_map(link_rows: DataFrame, keys: tuple[str, ...] | list[str], old_delimiter: str = "") -> DataFrame:
+    """For each pair of a link: its hash under ``old_delimiter``, its present one, and whether another pair shares the old one.
+
+    Returns key_1, key_2, old_hash_key, new_hash_key and old_hash_shared.
+    Pairs with a NULL key have no hash; they are dealt by their keys, so that
+    they don't all meet in one task.
+    """
+    first, second = keys
+    hashed = link_rows.select(F.col(first).alias("key_1"), F.col(second).alias("key_2"),
+                              composite_hash_key(keys, old_delimiter).alias("old_hash_key"), F.col("hash_key").alias("new_hash_key"))
+    same = Window.partitionBy("old_hash_key", F.when(F.col("old_hash_key").isNull(), F.xxhash64("key_1", "key_2")))
+    return hashed.withColumn("old_hash_shared", F.col("old_hash_key").isNotNull() & (F.count("*").over(same) > 1))
+
+
 def link_measures(lines: DataFrame, keys: tuple[str, ...] | list[str] = ("order_id", "product_id")) -> DataFrame:
     """Measures carried on the order-product link, one row per distinct pair.
 

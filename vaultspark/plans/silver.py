@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,6 +171,41 @@ def silver_vault_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, table_kind string, row_count bigint")
 
 
+def vault_load_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the vault partitioned by load date; rows per table and date, as written."""
+    wh = Warehouse.fresh(spark, "vault-by-date")
+    wh.ingest(data_dir)
+    counts = [wh.silver.read(name).groupBy("load_date").agg(F.count("*").alias("row_count")).select(
+        F.lit(name).alias("table_name"), F.col("load_date").cast("date").alias("load_date"), "row_count")
+        for name in wh.build_vault(by_load_date=True)]
+    return reduce(DataFrame.union, counts)
+
+
+SAFE_DELIMITER = "||"
+
+
+def vault_hash_delimiter_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite both links with a delimiter in their hash; the written map from old to new hashes.
+
+    Links hold the pairs of the extracts and of the ``orders`` and ``lineitem`` tables.
+    """
+    order, item = (feeds.read_table(spark, data_dir, name) for name in ("orders", "lineitem"))
+    never = F.lit(None).cast("timestamp")
+    pairs = {
+        "link_customer_order": feeds.orders(spark, data_dir).select("customer_id", "order_id", "extract_ts").union(
+            order.select(F.col("o_custkey").cast("long"), F.col("o_orderkey").cast("long"), never)),
+        "link_order_product": feeds.order_items(spark, data_dir).select("order_id", "product_id", "extract_ts").union(
+            item.select(F.col("l_orderkey").cast("long"), F.col("l_partkey").cast("long"), never)),
+    }
+    store, maps = TableStore(spark, new_run_dir(spark, "link-hashes")), []
+    for name, rows in pairs.items():
+        keys = retail.LINK_BY_NAME[name].keys
+        store.write(vault.link(rows, keys, SAFE_DELIMITER), name)
+        maps.append(vault.hash_map(store.read(name), keys, retail.LINK_DELIMITER).select(F.lit(name).alias("link_name"), "*"))
+    store.write(reduce(DataFrame.union, maps), "link_hash_map")
+    return store.read("link_hash_map")
+
+
 RECORD_SOURCE_SQL = f"'{RECORD_SOURCE}'"
 
 HASH_KEY_SQL = """
@@ -263,3 +299,24 @@ n AS (SELECT customer_id, load_timestamp,
 SELECT v.customer_id, v.hash_key, {', '.join('v.' + x for x in retail.CUSTOMER_ATTRIBUTES)},
        v.load_timestamp AS effective_date, n.end_date, n.end_date IS NULL AS is_current
 FROM v JOIN n ON v.customer_id = n.customer_id AND v.load_timestamp = n.load_timestamp"""
+
+
+def _load_dates_sql(table: str, sql: str) -> str:
+    return f"SELECT '{table}', CAST(load_timestamp AS DATE), count(*) FROM ({sql}) GROUP BY 2"
+
+
+VAULT_LOAD_DATE_PARTITIONS_SQL = " UNION ALL ".join(_load_dates_sql(table, sql) for table, sql in {
+    "hub_customer": HUB_CUSTOMER_SQL, "hub_product": HUB_PRODUCT_SQL, "hub_order": HUB_ORDER_SQL,
+    "link_customer_order": LINK_CUSTOMER_ORDER_SQL, "link_order_product": LINK_ORDER_PRODUCT_SQL,
+    "sat_customer_details": SAT_CUSTOMER_DETAILS_SQL, "sat_product_details": SAT_PRODUCT_DETAILS_SQL,
+    "sat_order_details": SAT_ORDER_DETAILS_SQL}.items())
+
+VAULT_HASH_DELIMITER_MIGRATION_SQL = """
+WITH p AS (
+  SELECT 'link_customer_order' AS link_name, customer_id AS key_1, order_id AS key_2 FROM order_feed
+  UNION SELECT 'link_customer_order', o_custkey, o_orderkey FROM orders
+  UNION SELECT 'link_order_product', order_id, product_id FROM order_item_feed
+  UNION SELECT 'link_order_product', l_orderkey, l_partkey FROM lineitem),
+h AS (SELECT *, sha256(CAST(key_1 AS VARCHAR) || CAST(key_2 AS VARCHAR)) AS old_hash_key,
+             sha256(CAST(key_1 AS VARCHAR) || '||' || CAST(key_2 AS VARCHAR)) AS new_hash_key FROM p)
+SELECT *, old_hash_key IS NOT NULL AND count(*) OVER (PARTITION BY link_name, old_hash_key) > 1 AS old_hash_shared FROM h"""

@@ -22,6 +22,7 @@ from vaultspark.operators import marts, vault
 from vaultspark.operators.latest import latest_distinct
 from vaultspark.session import new_run_dir
 from vaultspark.sources import feeds
+from vaultspark.sources.layout import utc_date
 from vaultspark.sources.store import TableStore
 
 LINEAGE_COLUMNS = ("ingestion_timestamp", "source_system", "source_file", "load_id")
@@ -137,16 +138,24 @@ class Warehouse:
         """The eight snapshot vault tables built lazily from ``source(table)``."""
         return vault_snapshot_tables(source, self.delimiter)
 
-    def build_vault(self) -> dict[str, int]:
+    def build_vault(self, by_load_date: bool = False) -> dict[str, int]:
         """Read bronze, write the three hubs, two links and three satellites.
 
-        Tables whose bronze source is missing are left out; a failed write is raised.
+        Tables whose bronze source is missing are left out; a failed write is
+        raised.  With ``by_load_date`` each table is partitioned by
+        ``load_date``, the UTC date of its rows' load_timestamp; large dates
+        are split over several writers.
         """
         present = {s.table for s in retail.SOURCES if self.bronze.exists(s.table)}
         specs = [*retail.HUBS, *retail.LINKS, *retail.SATELLITES]
         some = {table: self.bronze_table(table) for table in present}
         tables = vault_snapshot_tables(some.__getitem__, self.delimiter, tuple(s.name for s in specs if s.source in present))
-        results = run_concurrently({name: (lambda n=name, df=df: self.silver.write(df, n))
+        partition_by = ()
+        if by_load_date:
+            partition_by = ("load_date",)
+            tables = {name: df.withColumn("load_date", utc_date("load_timestamp")).hint("rebalance", "load_date")
+                      for name, df in tables.items()}
+        results = run_concurrently({name: (lambda n=name, df=df: self.silver.write(df, n, partition_by))
                                     for name, df in tables.items()})
         for name, r in results.items():
             if isinstance(r, Exception):

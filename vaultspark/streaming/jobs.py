@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from vaultspark.functions.hashing import hash_key
 from vaultspark.model import RECORD_SOURCE, SOURCE_SYSTEM
-from vaultspark.operators import history
+from vaultspark.operators import history, vault
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int = 64) -> DataFrame:
@@ -72,6 +72,26 @@ def hub_keys(spark: SparkSession, sink: str, key_alias: str) -> DataFrame:
                         F.lit(RECORD_SOURCE).alias("record_source"))
 
 
+def link_stream(spark: SparkSession, landing: str, schema: StructType, keys: tuple[str, ...], sink: str, checkpoint: str,
+                max_files_per_trigger: int = 64) -> StreamingQuery:
+    """Maintain the earliest extract time of each key tuple; ``link_pairs`` reads the link.
+
+    Each micro-batch appends its own distinct tuples and nothing is kept in
+    memory between them.  A batch that is replayed after a failure appends the
+    same rows again, which changes no minimum.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy(*keys).agg(F.min("extract_ts").alias("extract_ts")).write.mode("append").parquet(sink)
+
+    return (landing_stream(spark, landing, schema, max_files_per_trigger).writeStream.foreachBatch(apply)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def link_pairs(spark: SparkSession, sink: str, keys: tuple[str, ...], delimiter: str = "") -> DataFrame:
+    """The link kept by ``link_stream``: one row per key tuple, NULLs as values, with its hash and first extract time."""
+    return vault.link(spark.read.parquet(sink), keys, delimiter)
+
+
 def observation_stream(spark: SparkSession, landing: str, schema: StructType, key: str, attributes: tuple[str, ...],
                        sink: str, checkpoint: str, max_files_per_trigger: int = 64) -> StreamingQuery:
     """Append (key, extract time, attributes) of every landed row, exactly once and without state.
