@@ -68,7 +68,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     lack either drop out.  Orders are reduced to months per customer first, so
     a customer with very many orders is a few rows.
     """
-    latest = latest_distinct(orders, "order_id", ["order_id", "customer_id", "order_date"], "extract_ts")
+    latest = latest_distinct(orders, "order_id", ["order_id", "customer_id", "order_date"])
     months = latest.where("customer_id is not null and order_date is not null").select(
         "customer_id", F.trunc("order_date", "month").alias("month")).distinct()
     cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vaultspark import retail
 from vaultspark.model import LoadContext
 from vaultspark.operators import reports
 from vaultspark.plans.warehouse import LINEAGE_COLUMNS, Warehouse, add_lineage, ingest_succeeded
 from vaultspark.sources import feeds
-from vaultspark.sources.readers import read_csv_source
+from vaultspark.sources.layout import read_csv
 
 BRONZE_TABLES = tuple(s.table for s in retail.SOURCES)
 VAULT_KINDS = ({h.name: "hub" for h in retail.HUBS} | {link.name: "link" for link in retail.LINKS}
@@ -31,13 +35,38 @@ def bronze_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_from_csv(spark: SparkSession, landing: str) -> Warehouse:
     """Load landed CSV folders, one per source table under ``landing``, to bronze with their declared types."""
-    wh = Warehouse.fresh(spark, "bronze-csv")
-    loaded = wh.ingest(landing, reader=lambda spec: read_csv_source(spark, f"{landing}/{spec.table}", spec.schema))
+    wh, loaded = _csv_loaded(spark, landing)
     if not ingest_succeeded(loaded):
         raise RuntimeError(f"not every table was loaded: {loaded}")
     return wh
 
 
+def _csv_loaded(spark: SparkSession, landing: str) -> tuple[Warehouse, list[tuple[str, str, int]]]:
+    wh = Warehouse.fresh(spark, "bronze-csv")
+    return wh, wh.ingest(landing, reader=lambda spec: read_csv(spark, f"{landing}/{spec.table}", spec.schema))
+
+
+def csv_control_totals(spark: SparkSession, landing: str) -> DataFrame:
+    """Load landed CSV folders to bronze; status, rows, NULL cells and characters of text per table, as written.
+
+    Lineage columns aren't counted.  A folder that can't be read is reported
+    failed, with zero totals, and the others still load.
+    """
+    wh, loaded = _csv_loaded(spark, landing)
+    totals = []
+    for table, status, _ in loaded:
+        if status == "success":
+            schema = retail.SOURCE_BY_TABLE[table].schema
+            null_cells = sum((F.count_if(F.col(c).isNull()) for c in schema.names), F.lit(0))
+            characters = sum((F.coalesce(F.sum(F.length(f.name)), F.lit(0)) for f in schema if f.dataType == StringType()), F.lit(0))
+            measured = wh.bronze.read(table).agg(F.count("*"), null_cells.cast("long"), characters.cast("long"))
+        else:
+            measured = spark.range(1).select(*[F.lit(0).cast("long")] * 3)
+        totals.append(measured.toDF("row_count", "null_cells", "text_characters").select(
+            F.lit(table).alias("table_name"), F.lit(status).alias("status"), "*"))
+    return reduce(DataFrame.union, totals)
+
+
 def bronze_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, then report rows, columns and lineage presence of each bronze table."""
     wh = Warehouse.fresh(spark, "bronze-verify")
@@ -125,3 +154,13 @@ WITH c AS ({_VAULT_COUNTS})
 SELECT table_kind, table_name, row_count FROM c
 UNION ALL SELECT table_kind, NULL, CAST(sum(row_count) AS BIGINT) FROM c GROUP BY table_kind
 UNION ALL SELECT NULL, NULL, CAST(sum(row_count) AS BIGINT) FROM c"""
+
+
+def _csv_totals_sql(table: str) -> str:
+    spec = retail.SOURCE_BY_TABLE[table]
+    nulls = " + ".join(f"count(*) - count({c})" for c in spec.schema.names)
+    characters = " + ".join(f"coalesce(sum(length({f.name})), 0)" for f in spec.schema if f.dataType == StringType())
+    return f"SELECT '{table}', 'success', count(*), {nulls}, CAST({characters} AS BIGINT) FROM {spec.feed}"
+
+
+CSV_CONTROL_TOTALS_SQL = " UNION ALL ".join(map(_csv_totals_sql, BRONZE_TABLES))

@@ -9,7 +9,7 @@ write is observed while writing, so no second scan is needed.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ class TableStore:
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    written: dict[str, list[str]] = field(default_factory=dict, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -45,9 +46,24 @@ class TableStore:
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(f"{self.path(name)}/version-{time.time_ns():020d}")
+        version = f"version-{time.time_ns():020d}"
+        writer.save(f"{self.path(name)}/{version}")
+        self.written.setdefault(name, []).append(version)
         return int(obs.get["rows"])
 
+    def drop_replaced(self, name: str) -> list[str]:
+        """Remove the versions of ``name`` that this object wrote and has since replaced.
+
+        Versions that other runs wrote are left alone and returned, so that
+        their owner can remove them.
+        """
+        jvm, mine = self.spark.sparkContext._jvm, self.written.get(name, [])
+        while len(mine) > 1:
+            folder = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{mine[0]}")
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            mine.pop(0)
+        return [v for v in self.versions(name) if v not in mine]
+
     def exists(self, name: str) -> bool:
         try:
             self.read(name).schema
