@@ -6,7 +6,7 @@ import re
 import pytest
 
 from vaultspark.llm.graph import components
-from vaultspark.llm.near_duplicates import near_duplicates
+from vaultspark.llm.near_duplicates import near_duplicates, without_near_duplicates
 from vaultspark.llm.repeated_passages import without_repeated_passages
 
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,6 +54,13 @@ def test_near_duplicates_equal_all_pairs(spark, size):
     assert sorted(map(tuple, found), key=key) == sorted(expected, key=key)
 
 
+def test_ids_of_any_integer_type_keep_one_document_of_each_group(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, None), (4, text + " eight nine ten")], "doc_id int, text string")
+    kept = without_near_duplicates(docs)
+    assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = made_up_texts(3)
     holder = {}

@@ -170,7 +170,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
 def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """doc_id, row_key, n_shingles, group (null without words) and component_id of every row."""
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"),
-                         F.xxhash64("doc_id", "text").alias("row_key"))
+                         F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"))
     prints = written(map_texts(source, _fingerprint(shingle_words),
                                     "doc_id long, row_key long, n_shingles long, node long, bands array<long>"))
     entries = prints.select("node", F.explode("bands").alias("key")).distinct()
