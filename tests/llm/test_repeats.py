@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from vaultspark.llm import repeated_passages
 from vaultspark.llm.graph import components
 from vaultspark.llm.near_duplicates import near_duplicates, without_near_duplicates
 from vaultspark.llm.repeated_passages import without_repeated_passages
@@ -61,7 +63,9 @@ def test_ids_of_any_integer_type_keep_one_document_of_each_group(spark):
     assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("bytes_per_group", [12_000_000, 700])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, bytes_per_group):
+    monkeypatch.setattr(repeated_passages, "BYTES_PER_GROUP", bytes_per_group)
     rows = made_up_texts(3)
     holder = {}
     for doc_id, text, *_ in rows:
@@ -85,6 +89,20 @@ def test_repeated_passages_equal_brute_force(spark):
                   key=key) == sorted(expected, key=key)
 
 
+def test_texts_without_repeats_stay_whole(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    row = without_repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_words, row.removed, row.kept_text) == (40, [], text)
+
+
+def test_documents_have_one_place_in_columns_and_arrays(spark):
+    ids = [0, 1, -1, 7, 2**31, -2**63, 2**63 - 1, *range(0, 10**12, 10**10 + 7)]
+    df = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    places = {r[0]: r[1] for r in df.select("doc_id", repeated_passages._place(df["doc_id"], 37)).collect()}
+    assert [places[i] for i in ids] == repeated_passages._places(np.array(ids, np.int64), 37).tolist()
+    assert min(places.values()) >= 0 and len(set(places.values())) > 20
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == 0

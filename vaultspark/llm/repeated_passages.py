@@ -8,7 +8,7 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultspark.llm.tables import map_texts, read
@@ -19,6 +19,9 @@ HELD_WINDOWS = 3_000_000
 # Text bytes whose windows meet in one group; fixes the number of groups for any input size.
 BYTES_PER_GROUP = 12_000_000
 
+# Spreads neighbouring document ids over groups; any odd number below 2**32 does.
+SCATTER = 73_244_475
+
 _WIRE = "part int, lost boolean, hashes binary, ids binary, counts binary"
 
 
@@ -32,12 +35,34 @@ def _first_owners(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, ids, opens, later
 
 
-def _packed(part: int, lost: bool, hashes: np.ndarray, ids: np.ndarray) -> dict:
-    """Hashes ordered by document, with each document's id once."""
-    order = np.argsort(ids, kind="stable")
-    own, counts = np.unique(ids, return_counts=True)
-    return {"part": part, "lost": lost, "hashes": hashes[order].tobytes(), "ids": own.tobytes(),
-            "counts": counts.astype(np.int32).tobytes()}
+def _packed(place: np.ndarray, lost: bool, hashes: np.ndarray, ids: np.ndarray) -> list[dict]:
+    """One row per place: its hashes ordered by document, with each document's id once."""
+    order = np.lexsort((ids, place))
+    place, hashes, ids = place[order], hashes[order], ids[order]
+    parts, begins = np.unique(place, return_index=True)
+    rows = []
+    for part, begin, end in zip(parts.tolist(), begins, np.append(begins, len(place))[1:], strict=True):
+        own, counts = np.unique(ids[begin:end], return_counts=True)
+        rows.append({"part": part, "lost": lost, "hashes": hashes[begin:end].tobytes(), "ids": own.tobytes(),
+                     "counts": counts.astype(np.int32).tobytes()})
+    return rows
+
+
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    joined = {c: b"".join(rows[c]) for c in ("hashes", "ids", "counts")}
+    return np.frombuffer(joined["hashes"], np.uint64), np.repeat(
+        np.frombuffer(joined["ids"], np.int64), np.frombuffer(joined["counts"], np.int32))
+
+
+def _place(doc_id: Column, parts: int) -> Column:
+    """The group in which a document's words are removed; ``_places`` gives the same for arrays."""
+    folded = doc_id.bitwiseXOR(F.shiftrightunsigned(doc_id, 32)).bitwiseAND(F.lit(0x7FFFFFFF))
+    return (F.shiftright(folded * F.lit(SCATTER), 16) % F.lit(parts)).cast("int")
+
+
+def _places(ids: np.ndarray, parts: int) -> np.ndarray:
+    folded = (ids ^ (ids.view(np.uint64) >> np.uint64(32)).view(np.int64)) & 0x7FFFFFFF
+    return (folded * SCATTER >> 16) % parts
 
 
 def _window_hashes(size: int, parts: int):
@@ -45,12 +70,8 @@ def _window_hashes(size: int, parts: int):
         all_hashes, all_ids, opens, later = _first_owners(np.concatenate(hashes), np.concatenate(ids))
         rows = []
         for lost, chosen in ((False, opens), (True, later)):
-            some, own = all_hashes[chosen], all_ids[chosen]
-            place = (some % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(place, kind="stable")
-            cuts = np.searchsorted(place[order], np.arange(parts + 1))
-            rows += [_packed(p, lost, some[order[a:b]], own[order[a:b]])
-                     for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+            some = all_hashes[chosen]
+            rows += _packed((some % np.uint64(parts)).astype(np.int64), lost, some, all_ids[chosen])
         return pa.RecordBatch.from_pylist(rows, schema=pa.schema([
             ("part", pa.int32()), ("lost", pa.bool_()), ("hashes", pa.binary()), ("ids", pa.binary()),
             ("counts", pa.binary())]))
@@ -74,35 +95,39 @@ def _window_hashes(size: int, parts: int):
     return run
 
 
-def _later_windows(group: pd.DataFrame) -> pd.DataFrame:
-    """Per document, the hashes of its windows that a smaller doc_id holds too."""
-    def unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        joined = {c: b"".join(rows[c]) for c in ("hashes", "ids", "counts")}
-        return np.frombuffer(joined["hashes"], np.uint64), np.repeat(
-            np.frombuffer(joined["ids"], np.int64), np.frombuffer(joined["counts"], np.int32))
-
-    hashes, ids, _, later = _first_owners(*unpacked(group[~group["lost"]]))
-    known, owners = unpacked(group[group["lost"]])
-    hashes, ids = np.concatenate([hashes[later], known]), np.concatenate([ids[later], owners])
-    order = np.argsort(ids, kind="stable")
-    own, begins = np.unique(ids[order], return_index=True)
-    return pd.DataFrame({"doc_id": own, "hashes": [x.tobytes() for x in np.split(hashes[order], begins[1:])][:len(own)]})
+def _later_windows(parts: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        """The windows that a smaller doc_id holds too, packed by the place of their document."""
+        hashes, ids, _, later = _first_owners(*_unpacked(group[~group["lost"]]))
+        known, owners = _unpacked(group[group["lost"]])
+        hashes, ids = np.concatenate([hashes[later], known]), np.concatenate([ids[later], owners])
+        return pd.DataFrame(_packed(_places(ids, parts), True, hashes, ids), columns=["part", "lost", "hashes", "ids", "counts"])
+    return run
 
 
 def _removal(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()),
+                        ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept_text", pa.string())])
+
+    def run(docs: pa.Table, packs: pa.Table) -> pa.Table:
+        hashes, ids = _unpacked(packs.to_pandas())
+        order = np.argsort(ids, kind="stable")
+        hashes = hashes[order]
+        own, begins = np.unique(ids[order], return_index=True)
+        repeated = dict(zip(own.tolist(), zip(begins, np.append(begins, len(ids))[1:], strict=True), strict=True))
+        done = []
+        for whole in docs.to_batches():
             for batch in slices(whole, "text"):
                 words = words_of(batch.column("text"))
                 first, found = words.windows(size)
                 cuts = np.searchsorted(first, words.bounds)
                 counts, intervals, kept = words.counts, [], []
                 texts = batch.column("text").fill_null("").cast(pa.large_binary())
-                for i, repeated in enumerate(batch.column("hashes").to_pylist()):
+                for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                     tokens = texts[i].as_py().split()
                     spans = []
-                    if repeated:
-                        hits = np.isin(found[cuts[i]:cuts[i + 1]], np.frombuffer(b"".join(repeated), np.uint64))
+                    if doc_id in repeated:
+                        hits = np.isin(found[cuts[i]:cuts[i + 1]], hashes[slice(*repeated[doc_id])])
                         change = np.zeros(counts[i] + 1, np.int64)
                         at = np.flatnonzero(hits)
                         np.add.at(change, at, 1)
@@ -113,10 +138,10 @@ def _removal(size: int):
                         tokens = compress(tokens, ~gone)
                     intervals.append(spans)
                     kept.append(b" ".join(tokens))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id"), pa.array(counts, pa.int64()),
-                    pa.array(intervals, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                    pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "removed", "kept_text"])
+                done.append(pa.RecordBatch.from_arrays([
+                    batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(intervals, schema.field("removed").type),
+                    pa.array(kept, pa.binary()).cast(pa.string())], schema=schema))
+        return pa.Table.from_batches(done, schema)
     return run
 
 
@@ -132,16 +157,18 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     A task first settles repeats among the documents it reads, so a passage
     that very many documents share is sent on once per task, not once per
-    document.  Hashes of 64 bits stand for the windows.
+    document.  Repeated windows go back packed by groups of documents, and each
+    group's texts are cut together.  Hashes of 64 bits stand for the windows.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // BYTES_PER_GROUP
     sent = map_texts(source.where("doc_id is not null"), _window_hashes(window, parts), _WIRE)
-    repeated = sent.groupBy("part").applyInPandas(_later_windows, "doc_id long, hashes binary").groupBy("doc_id").agg(
-        F.collect_list("hashes").alias("hashes"))
-    return map_texts(source.join(repeated, "doc_id", "left"), _removal(window),
-                     "doc_id long, n_words long, removed array<struct<start: long, end: long>>, kept_text string")
+    repeated = sent.groupBy("part").applyInPandas(_later_windows(parts), _WIRE)
+    # Rows without a doc_id are spread by their text.
+    placed = source.withColumn("part", _place(F.coalesce("doc_id", F.xxhash64("text")), parts))
+    return placed.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(
+        _removal(window), "doc_id long, n_words long, removed array<struct<start: long, end: long>>, kept_text string")
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
