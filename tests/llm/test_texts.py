@@ -91,3 +91,20 @@ def test_rewritten_history_is_found(spark):
     assert [r.stable for r in formatted_turns(df, forgetful).collect()] == [True, False]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    """Made-up turns, more than any short window holds."""
+    turns = [("system", "be kind"), *((("user", "assistant")[i % 2], f"text {i}") for i in range(20))]
+
+    def numbered(turns):
+        assert turns[0][0] == "system"
+        return "".join(f"{i}[{role}]{text}\n" for i, (role, text) in enumerate(turns))
+
+    def summed_up(turns):
+        return f"{'long' if len(turns) > 15 else 'short'}\n" + numbered(turns)
+
+    df = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    rows = formatted_turns(df, numbered).collect()
+    assert "".join(r.segment for r in rows) == numbered(turns) and all(r.stable for r in rows)
+    assert [r.segment[r.loss_start:r.loss_end] for r in rows if r.loss_start is not None] == [t for role, t in turns if role == "assistant"]
+    assert [i for i, r in enumerate(formatted_turns(df, summed_up).collect()) if not r.stable] == [15]
+    assert "".join(r.segment for r in formatted_turns(df).collect()) == marked_turns(turns)

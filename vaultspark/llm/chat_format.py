@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 Turns = list[tuple[str, str]]
 Template = Callable[[Turns], str]
 
-# Earlier turns that are rendered again with each turn. A template may look back this far.
-CONTEXT = 6
-
 CONTROL = re.compile(r"<\||</?s>|\[/?INST\]|<</?SYS>>")
 TURN = re.compile(r"(?:<\|begin\|>)?<\|turn\|>(.*?)\n(.*)<\|end\|>\n", re.DOTALL)
 
@@ -36,39 +32,57 @@ def marked_turns(turns: Turns) -> str:
         "<|turn|>{}\n{}<|end|>\n".format(escaped(role).replace("\n", "\\n"), escaped(text)) for role, text in turns)
 
 
+# What a turn adds depends on nothing but whether another comes before it.
+marked_turns.looks_back = 1
+
+
 def parsed_turn(segment: str) -> tuple[str, str]:
     """Role and text of one turn of the default template."""
     role, text = TURN.fullmatch(segment).groups()
     return unescaped(role), unescaped(text)
 
 
-def located_turn(template: Template, before: Turns, turn: tuple[str, str]) -> tuple[str, int, int, bool]:
-    """What ``turn`` adds to the output, where its text lies in that, and whether earlier output stays as it was.
+def shared_length(one: str, two: str) -> int:
+    """Length of the longest common prefix, found by halves: outputs of long conversations are long."""
+    low, high = 0, min(len(one), len(two))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == two[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
-    The template is only called, never read: the outputs of successive
-    prefixes are compared.  Two probe texts show what surrounds the text.
+
+def located_turn(template: Template, before: Turns, old: str, turn: tuple[str, str]) -> tuple[str, int, int, int]:
+    """The output with ``turn`` added, how much of ``old`` it keeps, and where the turn's text starts and ends in it.
+
+    ``old`` is the output for ``before``.  The template is only called, never
+    read: the outputs of successive prefixes are compared.  Two probe texts
+    show what surrounds the text.
     """
-    old = template(before) if before else ""
     new, one, two = (template([*before, (turn[0], text)]) for text in (turn[1], "a", "b"))
-    shared = len(old) if new.startswith(old) else len(commonprefix([old, new]))
-    start = len(commonprefix([one, two])) - shared
-    after = len(commonprefix([one[::-1], two[::-1]]))
-    return new[shared:], start, len(new) - shared - after, shared == len(old)
+    return new, shared_length(old, new), shared_length(one, two), len(new) - shared_length(one[::-1], two[::-1])
 
 
 def _render(template: Template, learned_role: str):
+    looks_back = getattr(template, "looks_back", None)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, before = object(), []
+        current, before, old = object(), [], ""
         for frame in frames:
             rows = []
             for conv_id, known, role, text in frame.itertuples(index=False):
                 conversation = conv_id if known else None
                 if conversation != current:
-                    current, before = conversation, []
-                segment, start, end, stable = located_turn(template, before, (role, text))
+                    current, before, old = conversation, [], ""
+                new, kept, start, end = located_turn(template, before, old, (role, text))
                 learned = role == learned_role
-                rows.append((conversation, segment, start if learned else None, end if learned else None, stable))
-                before = [*before, (role, text)][-CONTEXT:]
+                rows.append((conversation, new[kept:], start - kept if learned else None, end - kept if learned else None, kept == len(old)))
+                before, old = [*before, (role, text)], new
+                if looks_back is not None and len(before) > looks_back:
+                    before = before[len(before) - looks_back:]
+                    old = template(before) if before else ""
             out = pd.DataFrame(rows, columns=["conv_id", "segment", "loss_start", "loss_end", "stable"])
             yield out.astype({"conv_id": "Int64", "loss_start": "Int64", "loss_end": "Int64"})
     return run
@@ -85,8 +99,12 @@ def formatted_turns(turns: DataFrame, template: Template = marked_turns, learned
     Null roles and texts are empty; rows of one turn number are ordered by
     role and text; null conv_ids form one conversation.
 
-    A conversation streams through one task in its order, with only the last
-    CONTEXT turns in memory, so its length doesn't matter.
+    A conversation streams through one task in its order.  Each turn is
+    rendered together with all turns before it, so any template gets right
+    segments, at a cost that grows with the square of the conversation's
+    length.  A template whose attribute ``looks_back`` is a number of turns
+    declares that what a turn adds or rewrites depends on, and reaches, no more
+    than that many turns before it; only those are then kept and rendered.
     """
     blank = F.lit("")
     rows = turns.select(F.coalesce(F.col("conv_id").cast("long"), F.lit(0)).alias("conv_id"), F.col("conv_id").isNotNull().alias("known"),
