@@ -62,6 +62,23 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert with_pseudonyms(df.limit(0), b"k").count() == 0
 
 
+def test_values_next_to_other_digits_and_capitals_are_found():
+    """Made-up cards and accounts, mostly the well-known examples of their formats."""
+    cards = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "3782 822463 10005", "5500 0000 0000 0004"]
+    ibans = ["BE68539007547034", "BE68 5390 0754 7034", "AT611904300234573201", "ES9121000418450200051332", "NO9386011117947"]
+    around = [("", " 12/27"), ("", " 123"), ("", " 1234"), ("27 ", ""), ("123 ", " 12/27"), ("", " 5"), ("no. 1 ", " 99 1")]
+    words = [("", " BIC"), ("", " KREDBEBB"), ("", " SWIFT CODE"), ("AB12 CODE ", ""), ("", " 1234")]
+    for values, places in ((cards, around), (ibans, words)):
+        for value in values:
+            for before, after in places:
+                text = f"{before}{value}{after}"
+                new, spans = pseudonymised(text, b"k")
+                assert value not in new and any(a <= len(before) and b >= len(before) + len(value) for _, a, b in spans), text
+    assert pseudonymised("4111 1111 1111 1111 12/27", b"k")[0] == pseudonymised("4111 1111 1111 1111", b"k")[0] + " 12/27"
+    clean = "4111 1111 1111 1112 12/27, 4111111111111112 123, years 1990 1991 1992 1993 1994 1995 1996, goals 41 12 45 62 33 51 47 60 38 52 44 39 57, BE68539007547035 BIC"
+    assert pseudonymised(clean, b"k") == (clean, [])
+
+
 def test_chat_digests_equal_the_turns(spark):
     """Made-up turns, with control strings of several chat formats in their texts."""
     rng = random.Random(1)

@@ -28,6 +28,15 @@ PERSONAL = re.compile(r"""
   | (?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?!\w))
 """, re.VERBOSE | re.ASCII)
 
+# First digits and lengths of card issuers. Parts of a longer row of digits must have them, in groups of three or more,
+# or be written as one block: among the many parts of a table of numbers, some meet the check digit by chance.
+ISSUED = re.compile(r"""
+    4(?:\d{12}|\d{15}|\d{18}) | (?:5[1-5]|2[2-7])\d{14} | 3[47]\d{13} | 3[0689]\d{12,17} | 35\d{14,17}
+  | (?:50|5[6-9]|6\d)\d{11,17} | (?:8[12]|9792)\d{12,14}
+""", re.VERBOSE | re.ASCII)
+SHORTEST_IBAN = 15
+SPLIT, SEPARATOR, SHORT_GROUP = ("card", "iban"), re.compile("[ -]"), re.compile(r"(?<![0-9])[0-9]{1,2}[ -]")
+
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
@@ -138,16 +147,43 @@ def _email(text: str, key: bytes) -> str:
 PSEUDONYM = {"email": _email, "ip": _ip, "date": _date, "ssn": _ssn, "iban": _iban, "phone": _phone, "card": _card}
 
 
+def _parts(kind: str, text: str, inside: bool) -> Iterator[str]:
+    """What may be the value that starts ``text``, longest first; ``inside`` is true within a longer match that wasn't valid."""
+    if kind not in SPLIT:
+        yield text
+        return
+    for end in (len(text), *(m.start() for m in reversed([*SEPARATOR.finditer(text)]))):
+        plain = SEPARATOR.sub("", text[:end])
+        if kind == "iban":
+            likely = len(plain) >= SHORTEST_IBAN
+        else:
+            likely = len(plain) == end >= 13 or ISSUED.fullmatch(plain) and not SHORT_GROUP.search(text, 0, end)
+        if likely or end == len(text) and not inside:
+            yield text[:end]
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
-    """The text with pseudonyms, and (kind, start, end) of each value replaced, in the text as it was."""
-    out, spans, at = [], [], 0
+    """The text with pseudonyms, and (kind, start, end) of each value replaced, in the text as it was.
+
+    Cards and IBANs may stand next to other digits and capitals: where a match
+    isn't valid, its shorter parts are tried, then the later starts in it.
+    """
+    out, spans, at, copied, failed = [], [], 0, 0, 0
     while match := PERSONAL.search(text, at):
-        new = PSEUDONYM[match.lastgroup](match[0], key)
-        if new is not None:
-            spans.append((match.lastgroup, *match.span()))
-        out += text[at:match.start()], match[0] if new is None else new
-        at = match.end()
-    return "".join(out) + text[at:], spans
+        kind, start = match.lastgroup, match.start()
+        for part in _parts(kind, match[0], start < failed):
+            new = PSEUDONYM[kind](part, key)
+            if new is not None:
+                at = start + len(part)
+                spans.append((kind, start, at))
+                out += text[copied:start], new
+                copied = at
+                break
+        else:
+            failed = max(failed, match.end())
+            later = SEPARATOR.search(text, start, match.end()) if kind in SPLIT else None
+            at = (later or match).end()
+    return "".join(out) + text[copied:], spans
 
 
 def _replace(key: bytes, column: int, names: list[str]):
