@@ -79,6 +79,15 @@ def test_values_next_to_other_digits_and_capitals_are_found():
     assert pseudonymised(clean, b"k") == (clean, [])
 
 
+def test_dates_with_the_month_first_are_replaced_in_their_order():
+    """Made-up dates of birth."""
+    (new, spans), (iso, _) = (pseudonymised(t, b"k") for t in ("12/25/1990", "1990-12-25"))
+    year, month, day = iso.split("-")
+    assert spans == [("date", 0, 10)] and new == f"{month}/{day}/{year}"
+    assert pseudonymised("25/12/1990", b"k")[0] == f"{day}/{month}/{year}"
+    assert pseudonymised("13/25/1990 02/30/1990", b"k")[1] == []
+
+
 def test_chat_digests_equal_the_turns(spark):
     """Made-up turns, with control strings of several chat formats in their texts."""
     rng = random.Random(1)

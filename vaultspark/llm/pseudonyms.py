@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -98,16 +98,16 @@ def _ip(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    order = "ymd" if text[4] == "-" else "dmy"
-    parts = dict(zip(order, map(int, re.split(r"[-/.]", text)), strict=True))
-    try:
-        day = date(parts["y"], parts["m"], parts["d"])
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    new = FIRST_DAY + timedelta(permuted((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date"))
-    return _filled(text, new.strftime("%Y%m%d" if order == "ymd" else "%d%m%Y"))
+    """Dates with slashes are day-first, or month-first where only that is a date; the order stays."""
+    for order in {"-": ("%Y-%m-%d",), "/": ("%d/%m/%Y", "%m/%d/%Y"), ".": ("%d.%m.%Y",)}[text[4] if text[4] == "-" else text[2]]:
+        try:
+            day = datetime.strptime(text, order).date()
+        except ValueError:
+            continue
+        if FIRST_DAY <= day <= LAST_DAY:
+            new = FIRST_DAY + timedelta(permuted((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date"))
+            return new.strftime(order)
+    return None
 
 
 def _ssn(text: str, key: bytes) -> str | None:
