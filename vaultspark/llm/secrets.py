@@ -15,16 +15,31 @@ PATTERNS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
-    # Long mixed tokens of any vendor; counted only when no other kind covers them and few owners hold them.
+    # Long mixed tokens of any vendor; counted only when they look random, no other kind covers them and few owners hold them.
     "key": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{20,}", 0, 20),
 }
 
+# Tokens of kind "key" with such a start are keys. Others must look random: what is left without UUIDs and without parts
+# that are only letters or only digits has LEAST_MIXED characters, and in MIXED of them a change between letters and
+# digits, an odd capital or a row of consonants begins. Words, file names and dates joined by hyphens don't.
+KNOWN_START = r"^(?:gh[oprsu]_|github_pat_|glpat-|xox[abeprs]-|[rs]k_(?:live|test)_|AIza)"
+PLAIN_PART = (r"[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}"
+              r"|(?<![A-Za-z0-9])(?:[A-Za-z]++|[0-9]++)(?![A-Za-z0-9])")
+CHANGE = r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z][A-Z0-9])|(?i:[b-df-hj-np-tv-xz]{4})"
+LEAST_MIXED, MIXED = 14, 0.18
+
 # A value that this many owners publish is an example that people copy, not a live credential.
 EXAMPLE_OWNERS = 5
 
 MASK = "[secret]"
 
 
+def looks_random(value: Column) -> Column:
+    mixed = F.regexp_replace(value, PLAIN_PART, "")
+    size = F.length(F.translate(mixed, "_-", ""))
+    return value.rlike(KNOWN_START) | ((size >= LEAST_MIXED) & (F.size(F.regexp_extract_all(mixed, F.lit(CHANGE), F.lit(0))) >= size * MIXED))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Spans of one kind: positions come from the lengths of matches and of the gaps between them."""
     pattern, group, least = PATTERNS[kind]
@@ -40,6 +55,8 @@ def _spans(text: Column, kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), F.lit(KINDS.index(kind)).alias("order"), start.alias("start"),
                         end.alias("end"), (end - F.length(x["value"])).alias("from"), F.sha2(x["value"], 256).alias("value"))
         good = x["match"].isNotNull() & (F.length(x["value"]) >= least)
+        if kind == "key":
+            good &= looks_random(x["value"])
         return F.struct(F.coalesce(end, state["at"]).alias("at"),
                         F.when(good, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
