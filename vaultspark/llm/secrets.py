@@ -16,7 +16,7 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
     # Long mixed tokens of any vendor; counted only when they look random, no other kind covers them and few owners hold them.
-    "key": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{20,}", 0, 20),
+    "key": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}", 0, 20),
 }
 
 # Tokens of kind "key" with such a start are keys. Others must look random: what is left without UUIDs and without parts
