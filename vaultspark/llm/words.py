@@ -75,6 +75,11 @@ class Words:
         first = first[first + size <= np.repeat(self.bounds[1:], self.counts)]
         return first, runs(self.hashes, WORD_BASE, first, first + size)
 
+    def strings(self) -> pa.Array:
+        """The words themselves."""
+        ends = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int64)
+        return pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(ends), pa.py_buffer(self.data[~IS_SPACE[self.data]]))
+
 
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
     """Split texts into words; a null text has none. ``lower`` folds A-Z before hashing."""
