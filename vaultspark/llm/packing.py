@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vaultspark.llm.tables import read, written
-from vaultspark.llm.words import slices, words_of
+from vaultspark.llm.words import IS_SPACE, LOWER, slices, text_bytes
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -29,38 +30,63 @@ EXCHANGES = 8
 # Thresholds of the second family of bounding functions.
 STEPS = 40
 
+# ASCII letters, digits and symbols. The rest, and the apostrophe of "it's", depend on what surrounds them.
+LETTER, DIGIT, SYMBOL = 1, 2, 3
+KIND = np.array([0 if IS_SPACE[i] or i > 126 or i < 32 or chr(i) == "'" else LETTER if chr(i).isalpha() else DIGIT if chr(i).isdigit() else SYMBOL
+                 for i in range(256)])
 
-def _taken(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs values[begin:begin + length], joined."""
-    ends = np.cumsum(lengths)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + lengths, lengths)]
+
+def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Parts of texts that the tokenizer never joins, and where those of each text begin.
+
+    Cuts lie at white space, between ASCII letters, digits and symbols, and
+    between digits.  A-Z is folded, but for letters that an accent may follow.
+    """
+    data, offsets = text_bytes(texts)
+    inside, kind = ~IS_SPACE[data], KIND[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | ((kind[1:] > 0) & (kind[:-1] > 0) & ((kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)))
+    opening = offsets[offsets < len(data)]
+    begins[opening] = inside[opening]
+    starts = np.flatnonzero(begins)
+    plain = np.append(data[1:] < 128, True)[:len(data)]
+    letters = np.where(plain, LOWER[data], data)[inside]
+    ends = np.append(np.cumsum(inside)[starts] - 1, len(letters)).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(letters)), np.searchsorted(starts, offsets)
+
+
+def _token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, joined, and where each text's begin; every distinct fragment is encoded once."""
+    fragments, bounds = _fragments(texts)
+    distinct = fragments.dictionary_encode()
+    known = [e.ids for e in tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
+    sizes = np.fromiter(map(len, known), np.int64, len(known))
+    ids = np.fromiter(chain.from_iterable(known), np.uint32, int(sizes.sum()))
+    codes = distinct.indices.to_numpy()
+    lengths, begins = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)], ends[bounds]
 
 
 def _tokens(tokenizer_file: str, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Tasks already use all cores.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
         for whole in batches:
-            for batch in slices(whole, "text", 16_000_000):
-                words = words_of(batch.column("text"))
-                distinct = words.strings().dictionary_encode()
-                encodings = [e.ids for e in tokenizer.encode_batch(distinct.dictionary.to_pylist(), add_special_tokens=False)]
-                sizes = np.fromiter(map(len, encodings), np.int64, len(encodings))
-                ids = np.fromiter((i for word in encodings for i in word), np.uint32, int(sizes.sum()))
-                codes = distinct.indices.to_numpy()
-                tokens = _taken(ids, (np.cumsum(sizes) - sizes)[codes], sizes[codes])
-                ends = np.concatenate([[0], np.cumsum(sizes[codes])])[words.bounds]
+            for batch in slices(whole, "text", 8_000_000):
+                tokens, bounds = _token_ids(tokenizer, batch.column("text"))
                 rows = []
-                for doc_id, begin, end in zip(batch.column("doc_id").to_pylist(), ends[:-1], ends[1:], strict=True):
+                for doc_id, begin, end in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
                     document = np.append(tokens[begin:end], np.uint32(END_OF_TEXT)).astype("<u4")
                     for piece, start in enumerate(range(0, len(document), capacity)):
                         part = document[start:start + capacity]
                         rows.append((doc_id, piece, start, len(part), part.tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                    ["doc_id", "piece", "start", "length", "ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)], list(kinds))
     return run
 
 
@@ -70,8 +96,8 @@ def tokenized(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) ->
     Takes doc_id and text; other columns are ignored.  Returns one row per
     piece: doc_id, piece (from 0), start (ids before it), length and ids
     (little-endian unsigned 32-bit numbers).  A null or empty text is its end
-    mark alone.  The tokenizer must not make tokens that span white space:
-    every distinct word of a batch is encoded once.
+    mark alone.  The tokenizer must fold case and never join the parts that
+    ``_fragments`` cuts.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _tokens(tokenizer_file, capacity), "doc_id long, piece int, start long, length long, ids binary")

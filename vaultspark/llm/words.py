@@ -81,13 +81,19 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(ends), pa.py_buffer(self.data[~IS_SPACE[self.data]]))
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Split texts into words; a null text has none. ``lower`` folds A-Z before hashing."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, joined, and where each begins and the last ends; a null text is empty."""
     column = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     size = int(offsets[-1] - offsets[0])
     data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]] if size else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
+    return data, offsets - offsets[0]
+
+
+def words_of(texts: pa.Array, lower: bool = False) -> Words:
+    """Split texts into words; a null text has none. ``lower`` folds A-Z before hashing."""
+    data, offsets = text_bytes(texts)
+    size = len(data)
     inside = np.concatenate([[False], ~IS_SPACE[data], [False]])
     cuts = np.unique(offsets)
     opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
