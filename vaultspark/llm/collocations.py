@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,10 @@ def _occurrences(batch: pa.RecordBatch, since: np.ndarray, scan: int, shards: in
         yield size, phrases(first[(begin <= scan) & (scan < begin + shards)], size)
 
 
-def _scan(since: np.ndarray, scan: int, shards: int):
+def _scan(known: np.ndarray, scan: int, shards: int):
+    # Most slots are unset, so little is sent to the tasks.
+    sent = compress(known.tobytes(), 1)
+
     def added_up(held: list[tuple[int, pa.Array]]) -> Iterator[pa.RecordBatch]:
         for size in range(1, LONGEST + 1):
             counts = pc.value_counts(pa.chunked_array([found for n, found in held if n == size], pa.large_string()))
@@ -105,7 +109,7 @@ def _scan(since: np.ndarray, scan: int, shards: int):
             yield pa.record_batch({"phrase": phrases.cast(pa.string()), "size": pa.array(np.full(len(n), size, np.int32)), "n": n})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, pa.Array]] = []
+        since, held = np.frombuffer(decompress(sent), np.uint8), []
         for whole in batches:
             clean = pa.record_batch({"lang": whole.column("lang"), "text": folded(whole.column("text"))})
             for batch in slices(clean, "text"):
