@@ -25,9 +25,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from vaultspark.llm.tables import carried, read, salted_join, written
 from vaultspark.operators.ranking import row_index
 
-# Children of a node, and levels of the tree inside a block (19,683 nodes wide).
+# Children of a node, and levels of the tree inside a block (2,187 nodes wide).
 FANOUT = 3
-LEVELS = 9
+LEVELS = 7
 
 PROOF = ArrayType(StructType([StructField("left", StringType()), StructField("right", StringType())]))
 
