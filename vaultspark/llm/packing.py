@@ -27,6 +27,8 @@ END_OF_TEXT = 1
 PIECES_PER_GROUP = 50_000
 # Times that open groups exchange documents at most; each must save a sequence.
 EXCHANGES = 8
+# Fragments of text whose ids a task remembers.
+REMEMBERED = 500_000
 # Thresholds of the second family of bounding functions.
 STEPS = 40
 
@@ -55,30 +57,55 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(letters)), np.searchsorted(starts, offsets)
 
 
-def _token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, joined, and where each text's begin; every distinct fragment is encoded once."""
-    fragments, bounds = _fragments(texts)
-    distinct = fragments.dictionary_encode()
-    known = [e.ids for e in tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    ids = np.fromiter(chain.from_iterable(known), np.uint32, int(sizes.sum()))
-    codes = distinct.indices.to_numpy()
-    lengths, begins = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    return ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)], ends[bounds]
+class _Encoder:
+    """Token ids of fragments, each encoded once as long as it is remembered."""
+
+    def __init__(self, tokenizer_file: str):
+        # Tasks already use all cores.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, list[int]] = {}
+
+    def fragments(self, texts: list[str]) -> list[list[int]]:
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        fresh = [text for text in texts if text not in self.known]
+        # Plain words are encoded together: each ends with the one token that closes a word.
+        plain = [text for text in fresh if text.isascii() and text.isalpha()]
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            ids = self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids
+            ends = (np.flatnonzero(self.closing[ids]) + 1).tolist()
+            self.known.update((text, ids[a:b]) for text, a, b in zip(some, [0, *ends[:-1]], ends, strict=True))
+        others = [text for text in fresh if text not in self.known]
+        self.known.update(zip(others, (e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
+        return [self.known[text] for text in texts]
+
+    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, joined, and where those of each text begin."""
+        fragments, bounds = _fragments(texts)
+        distinct = fragments.dictionary_encode()
+        known = self.fragments(distinct.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known))
+        ids = np.fromiter(chain.from_iterable(known), np.uint32, int(sizes.sum()))
+        codes = distinct.indices.to_numpy()
+        lengths, begins = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)], ends[bounds]
 
 
 def _tokens(tokenizer_file: str, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Tasks already use all cores.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
+        encoder = _Encoder(tokenizer_file)
         for whole in batches:
             for batch in slices(whole, "text", 8_000_000):
-                tokens, bounds = _token_ids(tokenizer, batch.column("text"))
+                tokens, bounds = encoder.texts(batch.column("text"))
                 rows = []
                 for doc_id, begin, end in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
                     document = np.append(tokens[begin:end], np.uint32(END_OF_TEXT)).astype("<u4")
