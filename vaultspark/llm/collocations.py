@@ -1,10 +1,13 @@
 """Find words that belong together, by counting phrases of several lengths in the same cyclic scans.
 
 This is dynamic itemset counting for phrases.  Texts are dealt into shards that
-are scanned in turn, again and again.  Words are counted from the first scan.
-A longer phrase is counted from the scan after both its parts (all words but the
-last, all but the first) have reached the threshold, and for one full cycle, so
-its count is exact.  Different lengths are counted in one scan.
+are scanned in turn, again and again, and every scan counts phrases of all
+lengths that are due.  A phrase becomes a candidate after a scan in which it
+reaches the shard's share of the threshold: no phrase that is frequent in all
+can miss that in every shard.  From then on it is counted for one full cycle, so
+its count is exact, and longer phrases are looked for once both their parts (all
+words but the last, all but the first) are candidates.  Counts of other phrases
+are dropped after their scan.
 """
 
 from __future__ import annotations
@@ -23,9 +26,9 @@ from vaultspark.llm.tables import read, written
 from vaultspark.llm.words import LOWER, WORD_BASE, mixed, runs, slices, words_of
 from vaultspark.session import new_run_dir
 
-SHARDS = 4
+SHARDS = 3
 LONGEST = 4
-# Phrases that reached the threshold are remembered in this many slots, each by PROBES of them.
+# Candidates are remembered in this many slots, each by PROBES of them.
 # The size is fixed; a full table only makes scans count more phrases than they need to.
 SLOTS = 1 << 24
 PROBES = 3
@@ -38,7 +41,7 @@ FOLDED = LOWER.copy()
 FOLDED[list(b".,;:!?\n\v\f\r")] = ord("\n")
 
 # A language, a tab and the words of a phrase; no word holds a tab.
-COUNTS = "phrase string, size int, n long"
+COUNTS = "phrase string, size int, exact boolean, n long"
 
 
 def folded(texts: pa.Array) -> pa.Array:
@@ -60,17 +63,17 @@ def _slots(keys: np.ndarray) -> Iterator[np.ndarray]:
         yield (mixed(keys + np.uint64(probe + 1)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def _reached(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The scan from which each phrase counts as having reached the threshold, or NEVER."""
-    return np.max([since[slots] for slots in _slots(keys)], axis=0)
+def _since(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The first scan after each phrase became a candidate, or NEVER."""
+    return np.max([slots[found] for found in _slots(keys)], axis=0)
 
 
 def _joined(*parts: pa.Array, by: str) -> pa.Array:
     return pc.binary_join_element_wise(*parts, pa.scalar(by, pa.large_string()))
 
 
-def _occurrences(batch: pa.RecordBatch, since: np.ndarray, scan: int, shards: int) -> Iterator[tuple[int, pa.Array]]:
-    """Every occurrence of the phrases that ``scan`` has to count, by length."""
+def _occurrences(batch: pa.RecordBatch, slots: np.ndarray, scan: int, shards: int) -> Iterator[tuple[int, bool, pa.Array]]:
+    """The phrases that ``scan`` counts, as often as they occur: their length, and whether they are candidates."""
     words = words_of(batch.column("text"))
     total, texts = len(words.starts), words.strings()
     row = np.repeat(np.arange(batch.num_rows), words.counts)
@@ -84,37 +87,43 @@ def _occurrences(batch: pa.RecordBatch, since: np.ndarray, scan: int, shards: in
         opening = _joined(langs.take(pa.array(row[first])), texts.take(pa.array(first)), by="\t")
         return _joined(opening, *rest, by=" ")
 
-    first = np.arange(total)
     if scan < shards:
-        yield 1, phrases(first, 1)
-    for size in range(2, LONGEST + 1):
-        shorter = np.full(total + 1, NEVER, np.uint8)
-        shorter[first] = _reached(since, runs(words.hashes, WORD_BASE, first, first + size - 1) ^ salts[first])
-        begins = np.maximum(shorter[:-1], shorter[1:])
-        first = np.flatnonzero(begins != NEVER)
-        first = first[first + size <= total]
-        first = first[piece[first] == piece[first + size - 1]]
-        begin = begins[first].astype(np.int64)
-        yield size, phrases(first[(begin <= scan) & (scan < begin + shards)], size)
+        yield 0, True, _joined(langs.take(pa.array(row)), pa.scalar("", pa.large_string()), by="\t")
+    # Where the parts of each phrase became candidates; single words have none.
+    first, opened = np.arange(total), np.zeros(total, np.int64)
+    for size in range(1, LONGEST + 1):
+        own = np.maximum(opened, _since(slots, runs(words.hashes, WORD_BASE, first, first + size) ^ salts[first]))
+        exact = (own <= scan) & (scan < own + shards)
+        looked_for = (opened <= scan) & (scan < opened + shards) & ~exact
+        yield size, True, phrases(first[exact], size)
+        yield size, False, phrases(first[looked_for], size)
+        begins = np.full(total + 1, NEVER, np.int64)
+        begins[first] = own
+        parts = np.maximum(begins[:-1], begins[1:])
+        first = np.flatnonzero(parts != NEVER)
+        first = first[first + size < total]
+        first = first[piece[first] == piece[first + size]]
+        opened = parts[first]
 
 
 def _scan(known: np.ndarray, scan: int, shards: int):
     # Most slots are unset, so little is sent to the tasks.
     sent = compress(known.tobytes(), 1)
 
-    def added_up(held: list[tuple[int, pa.Array]]) -> Iterator[pa.RecordBatch]:
-        for size in range(1, LONGEST + 1):
-            counts = pc.value_counts(pa.chunked_array([found for n, found in held if n == size], pa.large_string()))
+    def added_up(held: list[tuple[int, bool, pa.Array]]) -> Iterator[pa.RecordBatch]:
+        for size, exact in {(size, exact) for size, exact, _ in held}:
+            counts = pc.value_counts(pa.chunked_array([found for *kind, found in held if kind == [size, exact]]))
             phrases, n = counts.flatten()
-            yield pa.record_batch({"phrase": phrases.cast(pa.string()), "size": pa.array(np.full(len(n), size, np.int32)), "n": n})
+            yield pa.record_batch({"phrase": phrases.cast(pa.string()), "size": pa.array(np.full(len(n), size, np.int32)),
+                                   "exact": pa.array(np.full(len(n), exact)), "n": n})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since, held = np.frombuffer(decompress(sent), np.uint8), []
+        slots, held = np.frombuffer(decompress(sent), np.uint8), []
         for whole in batches:
             clean = pa.record_batch({"lang": whole.column("lang"), "text": folded(whole.column("text"))})
             for batch in slices(clean, "text"):
-                held += _occurrences(batch, since, scan, shards)
-                if sum(len(found) for _, found in held) > HELD:
+                held += _occurrences(batch, slots, scan, shards)
+                if sum(len(found) for *_, found in held) > HELD:
                     yield from added_up(held)
                     held = []
         yield from added_up(held)
@@ -130,17 +139,6 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.array(slots >> 6), "bit": pa.array(np.left_shift(np.int64(1), slots & 63))})
 
 
-def _frequent(counts: DataFrame, least: int, shards: int) -> DataFrame:
-    """Phrases whose counts reach ``least`` in all.
-
-    One of at most ``shards`` counts of such a phrase holds its share of the
-    threshold.  Phrases without such a count are left out before anything is
-    shuffled.
-    """
-    large = written(counts.where(F.col("n") * shards >= least).select("phrase").distinct())
-    return counts.join(large, "phrase", "left_semi").groupBy("phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-
-
 def phrase_counts(docs: DataFrame, least: int = 30, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
     """Exact counts of all phrases of one to four words that occur ``least`` times or more, and all words per language.
 
@@ -156,21 +154,23 @@ def phrase_counts(docs: DataFrame, least: int = 30, shards: int = SHARDS) -> tup
         "shard").parquet(f"{folder}/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
 
-    since, scan, changed = np.full(SLOTS, NEVER, np.uint8), 0, 0
-    while scan < max(shards, changed + shards):
-        found = texts.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(_scan(since, scan, shards), COUNTS)
-        found.groupBy("phrase", "size").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts/scan={scan}")
-        counts = spark.read.schema(f"{COUNTS}, scan int").parquet(f"{folder}/counts")
-        scan += 1
-        marks = _in_languages(_frequent(counts.where(F.col("size") < LONGEST), least, shards)).mapInArrow(
-            _marks, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    slots, scan, changed = np.full(SLOTS, NEVER, np.uint8), 0, 0
+    while scan < changed + shards:
+        found = texts.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(_scan(slots, scan, shards), COUNTS)
+        found.groupBy("phrase", "size", "exact").agg(F.sum("n").alias("n")).where(
+            F.col("exact") | (F.col("n") * shards >= least)).write.parquet(f"{folder}/counts/scan={scan}")
+        candidates = spark.read.schema(COUNTS).parquet(f"{folder}/counts/scan={scan}").where("not exact")
+        marks = _in_languages(candidates).mapInArrow(_marks, "word long, bit long").groupBy("word").agg(
+            F.bit_or("bit").alias("bits")).toArrow()
         bits = np.zeros(SLOTS // 64, np.int64)
         bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-        fresh = np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool) & (since == NEVER)
-        since[fresh] = scan
+        scan += 1
+        fresh = np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool) & (slots == NEVER)
+        slots[fresh] = scan
         changed = scan if fresh.any() else changed
-    words = _in_languages(counts.where("size = 1"))
-    return _in_languages(_frequent(counts, least, shards)), words.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = _in_languages(spark.read.schema(COUNTS).parquet(*(f"{folder}/counts/scan={i}" for i in range(scan))).where("exact").groupBy(
+        "phrase", "size").agg(F.sum("n").alias("n")))
+    return totals.where((F.col("size") > 0) & (F.col("n") >= least)), totals.where("size = 0").select("lang", "n")
 
 
 def _in_languages(counts: DataFrame) -> DataFrame:
