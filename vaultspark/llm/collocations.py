@@ -34,7 +34,7 @@ SLOTS = 1 << 24
 PROBES = 3
 NEVER = 255
 # Phrase occurrences that one task holds before it adds them up and sends them on.
-HELD = 4_000_000
+HELD = 1_000_000
 
 # Punctuation and line breaks end a piece of text; no phrase reaches over them.
 FOLDED = LOWER.copy()
