@@ -67,6 +67,10 @@ def test_json_parse_types_and_quarantine(spark):
         "",
         '{"customer_id": 9}',
         '{"order_id": 7, "status": "caf\\u00e9 "}',
+        '{"order_id": 8}] x',
+        '{"order_id": 9}} x',
+        '{"order_id": 10}, {"order_id": 11}',
+        '{"order_id": 12}\r\r x',
     ]
     parsed = landing.parse_json_lines(_lines(spark, "drop/o.json", lines))
     valid = {r.order_id: r for r in parsed.valid.collect()}
@@ -76,7 +80,19 @@ def test_json_parse_types_and_quarantine(spark):
     assert valid[2].customer_id is None and float(valid[2].total_amount) == 7.0
     assert valid[7].status == "café "
     assert reasons == {3: "bad_total_amount", 4: "bad_order_date", 5: "bad_total_amount", 6: "malformed_json",
-                       8: "bad_order_id"}
+                       8: "bad_order_id", 10: "malformed_json", 11: "malformed_json", 12: "malformed_json", 13: "malformed_json"}
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    # Made-up customer lines for the test.
+    fields = "1,a,b,c,d,e,f,g,h,2024-01-02,2024-01-03"
+    lines = _lines(spark, "drop/c.csv", ["header", f"{fields}\r", f"{fields}\r\r", "\r"])
+    parsed = landing.parse_csv_lines(lines)
+    assert [r.line_no for r in parsed.valid.collect()] == [2]
+    assert [(r.line_no, r.reason) for r in parsed.quarantine.collect()] == [(3, "bad_type")]
+    conformed = {r.line_no: r.updated_date for r in landing.conform_csv_lines(lines).collect()}
+    assert conformed == {2: dt.date(2024, 1, 3), 3: None}
+    assert {r.column_name: r.failed for r in landing.type_failures(lines).collect()}["updated_date"] == 1
 
 
 def _orders(spark):

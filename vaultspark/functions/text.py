@@ -24,7 +24,12 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 def strip_line(line: Column) -> Column:
     """Drop a leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    return without_carriage_return(F.regexp_replace(line, "^\ufeff", ""))
+
+
+def without_carriage_return(line: Column) -> Column:
+    r"""Drop one trailing carriage return. (``$`` would also match before a last one; ``\z`` is the very end.)"""
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_wellformed_csv(line: Column) -> Column:

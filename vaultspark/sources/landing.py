@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultspark.functions.text import csv_fields, is_wellformed_csv, parse_bigint, parse_date, strip_line, unquote
+from vaultspark.functions.text import csv_fields, is_wellformed_csv, parse_bigint, parse_date, strip_line, unquote, without_carriage_return
 
 # Declared column order and types of the dropped customer CSV files.
 CUSTOMER_CSV_COLUMNS = (
@@ -123,11 +123,13 @@ def parse_json_lines(lines: DataFrame) -> Parsed:
     for the amount (a quoted amount is invalid), and a status string.
     Unknown fields are ignored; missing or null fields give NULL.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = without_carriage_return(F.col("line"))
     staged = lines.select("file_name", "line_no", "line", text.alias("_text")).where(F.col("_text") != "")
-    # Inside brackets, text after the object is an error or a second element.
+    # The parser ignores text after the first whole value. Inside brackets, such text is an error or a second
+    # element, unless it closes the bracket itself; then it can't also close a brace.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    braced = F.try_parse_json(F.concat(F.lit('{"v":'), "_text", F.lit("}")))
+    single = braced.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     staged = staged.withColumn("_v", F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))).withColumn("_shape", F.schema_of_variant(F.col("_v")))
     t = {f: _json_type(F.col("_v"), f) for f in ORDER_JSON_FIELDS}
     absent = {f: t[f].isNull() | (t[f] == "VOID") for f in ORDER_JSON_FIELDS}
