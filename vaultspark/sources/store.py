@@ -35,10 +35,13 @@ class TableStore:
         done = files.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "version-*/_SUCCESS")) or []
         return sorted(status.getPath().getParent().getName() for status in done)
 
+    def newest(self, name: str) -> str:
+        """Folder of the newest complete version; of an absent table, one that doesn't exist."""
+        return f"{self.path(name)}/{(self.versions(name) or ['version-none'])[-1]}"
+
     def read(self, name: str) -> DataFrame:
         """The newest complete version; an absent table raises, as an absent path does."""
-        newest = (self.versions(name) or ["version-none"])[-1]
-        return self.spark.read.format(self.fmt).load(f"{self.path(name)}/{newest}")
+        return self.spark.read.format(self.fmt).load(self.newest(name))
 
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as the new version of table ``name`` and return the rows written."""
