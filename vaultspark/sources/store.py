@@ -43,10 +43,10 @@ class TableStore:
         """The newest complete version; an absent table raises, as an absent path does."""
         return self.spark.read.format(self.fmt).load(self.newest(name))
 
-    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> int:
+    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (), options: dict[str, str] | None = None) -> int:
         """Write ``df`` as the new version of table ``name`` and return the rows written."""
         obs = Observation(f"rows_{name}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         version = f"version-{time.time_ns():020d}"
