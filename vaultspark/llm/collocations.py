@@ -121,7 +121,7 @@ def _scan(known: np.ndarray, scan: int, shards: int):
         slots, held = np.frombuffer(decompress(sent), np.uint8), []
         for whole in batches:
             clean = pa.record_batch({"lang": whole.column("lang"), "text": folded(whole.column("text"))})
-            for batch in slices(clean, "text"):
+            for batch in slices(clean, "text", 1_000_000):
                 held += _occurrences(batch, slots, scan, shards)
                 if sum(len(found) for *_, found in held) > HELD:
                     yield from added_up(held)
