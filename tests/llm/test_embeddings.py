@@ -24,7 +24,7 @@ def expected(rows, cosine=0.98):
     links, group = [0] * len(rows), list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
-            if good[i] and good[j] and rows[i][2] == rows[j][2] and unit[i] @ unit[j] >= cosine:
+            if good[i] and good[j] and len(unit[i]) == len(unit[j]) and rows[i][2] == rows[j][2] and unit[i] @ unit[j] >= cosine:
                 links[i] += 1
                 links[j] += 1
                 group = [group[j] if g == group[i] else g for g in group]
@@ -38,6 +38,8 @@ def test_links_equal_all_pairs(spark):
     rows = [(i, v.tolist(), i % 3) for i, v in enumerate(base)]
     rows += [(100 + i, (base[i % 20] + 0.1 * draw.standard_normal(32)).astype(np.float32).tolist(), i % 20 % 3) for i in range(80)]
     rows += [(300 + i, base[4].tolist(), 1) for i in range(30)] + [(400, base[5].tolist(), None), (5, base[5].tolist(), 2)]
+    # One malformed vector among those of its label must not cost the others.
+    rows += [(500 + i, base[4].tolist()[:31], 1) for i in range(2)]
     rows += [(401, None, 1), (402, [], 1), (403, [0.0] * 32, 1), (404, [None] + [1.0] * 31, 1), (405, [float("nan")] * 32, 1)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").withColumn("node", F.lit("clash"))
     found = sorted(map(tuple, near_duplicate_vectors(df.repartition(4)).collect()))

@@ -20,6 +20,7 @@ BANDS = 24
 CONFIDENCE = 5.0
 # Members of a band bucket that are compared as one block, and rows that one task call holds.
 BLOCK = 1500
+TILE = ["label", "width", "band", "key", "low", "high"]
 ROWS_PER_CALL = 20_000
 
 
@@ -66,21 +67,33 @@ def _coder(seed: int):
     return run
 
 
+def _summed(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Links between places of ``nodes`` as one row per linked node: node, copies linked with it, first node reachable."""
+    linked, low, before = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), None
+    np.add.at(linked, left, copies[right])
+    np.add.at(linked, right, copies[left])
+    while before is None or (low != before).any():
+        before = low.copy()
+        np.minimum.at(low, left, low[right])
+        np.minimum.at(low, right, low[left])
+    some = linked > 0
+    return np.stack([nodes[some], linked[some], nodes[low[some]]], axis=1)
+
+
 def _blocks(cosine: float, seed: int):
     def links(frame: pd.DataFrame) -> pd.DataFrame:
-        """Links of each bucket tile, found in the first band in which both vectors meet."""
-        frame = frame.sort_values(["label", "band", "key", "low", "high", "node"], kind="stable")
-        cuts = np.flatnonzero((frame[["label", "band", "key", "low", "high"]].diff() != 0).any(axis=1).to_numpy())
-        found = [np.zeros((0, 2), np.int64)]
-        width_of = frame["embedding"].map(len).to_numpy()
+        """Per vector of each bucket tile: the vectors linked with it there, and one that their links lead to.
+
+        A link counts in the first band in which both vectors meet.
+        """
+        frame = frame.sort_values([*TILE, "node"], kind="stable")
+        cuts = np.flatnonzero((frame[TILE].diff() != 0).any(axis=1).to_numpy())
+        found = [np.zeros((0, 3), np.int64)]
         turned_by: dict[int, np.ndarray] = {}
         for a, b in zip(cuts, [*cuts[1:], len(frame)], strict=True):
             if b - a < 2:
                 continue
-            tile, width = frame.iloc[a:b], width_of[a]
-            same = np.flatnonzero(width_of[a:b] == width)
-            if len(same) < b - a:
-                raise ValueError("embeddings of one label must have one width")
+            tile, width = frame.iloc[a:b], int(frame["width"].iloc[a])
             if width not in turned_by:
                 turned_by[width] = rotations(width, seed)
             vectors = np.stack(tile["embedding"]).astype(np.float64)
@@ -96,9 +109,8 @@ def _blocks(cosine: float, seed: int):
             left, right = left[exact], right[exact]
             keys = _band_keys(bits, seed)[:, :band]
             first = ~(keys[left] == keys[right]).any(axis=1)
-            nodes = tile["node"].to_numpy()
-            found.append(np.stack([nodes[left[first]], nodes[right[first]]], axis=1))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+            found.append(_summed(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[first], right[first]))
+        return pd.DataFrame(np.concatenate(found), columns=["node", "linked", "top"])
     return links
 
 
@@ -114,7 +126,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int =
     Equal vectors are one node with a count.  Other pairs are sought among
     vectors that share BAND_BITS sign bits in one of BANDS bands; large buckets
     are cut into blocks that are compared two by two, so every pair of a
-    bucket is looked at and none is written unless it is a link.
+    bucket is looked at.  What is written grows with the vectors, not with the
+    pairs.  Vectors of different widths never meet.
     """
     good = (F.col("label").isNotNull() & (F.size("embedding") > 0)
             & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -123,24 +136,23 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int =
         F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding", F.coalesce(good, F.lit(False)).alias("good")).withColumn(
         "node", F.when(F.col("good"), F.xxhash64("label", "embedding"))))
     nodes = written(rows.where("good").groupBy("node", "label", "embedding").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).withColumn("width", F.size("embedding")))
     coded = nodes.select("node", "embedding").mapInPandas(_coder(seed), "node long, keys array<long>")
-    entries = written(coded.join(nodes.select("node", "label"), "node").select(
-        "node", "label", F.posexplode("keys").alias("band", "key")).withColumn("bucket", F.struct("label", "band", "key")))
+    entries = written(coded.join(nodes.select("node", "label", "width"), "node").select(
+        "node", "label", "width", F.posexplode("keys").alias("band", "key")).withColumn("bucket", F.struct("label", "width", "band", "key")))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     met = salted_join(entries, buckets, "bucket", F.col("node")).withColumn(
         "blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn("block", F.pmod(F.xxhash64("node", F.lit(seed)), "blocks").cast("int"))
     tiles = written(met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "node", "label", "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+        "node", "label", "width", "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     calls = 1 + tiles.count() // ROWS_PER_CALL
-    links = written(tiles.join(nodes.select("node", "embedding"), "node").withColumn(
-        "call", F.pmod(F.xxhash64("label", "band", "key", "low", "high"), F.lit(calls))).groupBy("call").applyInPandas(
-        _blocks(cosine, seed), "a long, b long"))
-
-    both = links.union(links.select("b", "a"))
-    copies = nodes.select(F.col("node").alias("b"), "copies")
-    linked = both.join(copies, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("linked"))
-    placed = nodes.drop("embedding", "label").join(linked, "node", "left").join(components(links), "node", "left").withColumn(
+    links = written(tiles.join(nodes.select("node", "embedding", "copies"), "node").withColumn(
+        "call", F.pmod(F.xxhash64(*TILE), F.lit(calls))).groupBy("call").applyInPandas(
+        _blocks(cosine, seed), "node long, linked long, top long"))
+
+    linked = links.groupBy("node").agg(F.sum("linked").alias("linked"))
+    groups = components(links.select(F.col("node").alias("a"), F.col("top").alias("b")))
+    placed = nodes.drop("embedding", "label", "width").join(linked, "node", "left").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     ids = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     answers = salted_join(placed, ids, "component", F.col("node")).select(
