@@ -39,6 +39,14 @@ def test_permutation_is_one_to_one():
         assert sorted(permuted(i, size, b"k", "x") for i in range(size)) == list(range(size))
 
 
+def test_all_spellings_of_a_phone_number_share_a_pseudonym():
+    # Made-up numbers for the test.
+    for spellings in (("+15175550938", "+1 517 555 0938", "+1-517-555-0938", "(517) 555-0938", "517.555.0938"), ("+4930123456", "+49 30 123 456")):
+        found = {"".join(filter(str.isdigit, pseudonymised(text, b"k")[0]))[-8:] for text in spellings}
+        assert len(found) == 1 and not found & {text[-8:] for text in spellings}
+        assert pseudonymised(spellings[0], b"k")[0][:2] == spellings[0][:2]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     """All personal data here is made up for the test."""
     card = "401288888888188"

@@ -37,6 +37,9 @@ ISSUED = re.compile(r"""
 SHORTEST_IBAN = 15
 SPLIT, SEPARATOR, SHORT_GROUP = ("card", "iban"), re.compile("[ -]"), re.compile(r"(?<![0-9])[0-9]{1,2}[ -]")
 
+# Country calling codes of one and two digits; all others have three.
+COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}", re.ASCII)
+
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
@@ -133,10 +136,10 @@ def _iban(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str:
-    """The country code stays; one number written in different ways keeps one pseudonym."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|", text)[0]
-    rest = text[len(code):]
-    return code + _filled(rest, _same_shape("".join(filter(str.isdigit, rest)), key, "phone"))
+    """The country code stays; one number written in different ways, with or without the code, keeps one pseudonym."""
+    digits = "".join(filter(str.isdigit, text))
+    code = COUNTRY_CODE.match(digits).end() if text[0] == "+" else 0
+    return _filled(text, digits[:code] + _same_shape(digits[code:], key, "phone"))
 
 
 def _email(text: str, key: bytes) -> str:
@@ -214,6 +217,6 @@ def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
     return map_texts(docs, _replace(key, docs.columns.index("text"), schema.names), schema)
 
 
-def document_pseudonyms(spark: SparkSession, folder: str, key: bytes = b"change me before sharing texts") -> DataFrame:
-    """``documents`` with pseudonyms in place of personal data."""
+def document_pseudonyms(spark: SparkSession, folder: str, key: bytes) -> DataFrame:
+    """``documents`` with pseudonyms in place of personal data; who knows ``key`` can undo them."""
     return with_pseudonyms(read(spark, folder, "documents").select("doc_id", F.col("text")), key)
