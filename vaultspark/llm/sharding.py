@@ -13,6 +13,25 @@ from vaultspark.session import checkpointed
 ROWS_PER_PIECE = 100_000
 
 
+def drawn(draw: np.random.Generator, good: int, bad: int, sample: int) -> int:
+    """How many of ``sample`` rows drawn from ``good`` + ``bad`` are good: a hypergeometric draw for any table size.
+
+    Chances are summed outwards from near the mean, as far as they count in
+    double precision (50 standard deviations).
+    """
+    total = good + bad
+    if not sample or not good:
+        return 0
+    mean = sample * good / total
+    reach = 50 * (mean * bad / total * (total - sample) / max(total - 1, 1)) ** 0.5 + 50
+    low, high = max(0, sample - bad, int(mean - reach)), min(sample, good, int(mean + reach))
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log(good - k) + np.log(sample - k) - np.log(k + 1) - np.log(bad - sample + k + 1)
+    chances = np.concatenate([[0.0], np.cumsum(steps)])
+    sums = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(sums, draw.random() * sums[-1], side="right"))
+
+
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each partition sends to each shard, as a uniform shuffle of all rows would send them.
 
@@ -25,7 +44,11 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     free = np.array([total // shards + (i < total % shards) for i in range(shards)], np.int64)
     matrix = np.zeros((len(rows), shards), np.int64)
     for i, n in enumerate(rows):
-        matrix[i] = draw.multivariate_hypergeometric(free, n, method="marginals")
+        left, others = n, int(free.sum())
+        for shard, places in enumerate(free.tolist()):
+            others -= places
+            matrix[i, shard] = drawn(draw, places, others, left)
+            left -= int(matrix[i, shard])
         free -= matrix[i]
     return matrix
 
