@@ -20,6 +20,12 @@ def test_odd_rows(spark):
     rows = [(1, good, "en", "a", 1), (1, good, "en", "a", 1), (2, good, None, None, None), (None, good + " More.", None, None, None),
             (3, None, None, "b", None), (4, "", "en", "b", 0)]
     docs = spark.createDataFrame(rows, DOCS)
+    # Columns that share their names with what the stages work out stay as they are.
+    extra = docs.selectExpr("*", "'mine' as n_words", "'own' as secrets", "7 as kept", "8 as size", "9 as row")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        extra = stage(spark, extra, "")
+        assert extra.columns == [*docs.columns, "n_words", "secrets", "kept", "size", "row"]
+        assert {tuple(r)[5:] for r in extra.collect()} == {("mine", "own", 7, 8, 9)}
     assert sorted((r.doc_id, r.text or "") for r in without_near_duplicates(docs).collect()) == [(1, good), (3, ""), (4, "")]
     for table in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:

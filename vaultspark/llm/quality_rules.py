@@ -124,11 +124,16 @@ def with_quality(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """Documents that pass, in their own columns, without their failing lines."""
-    passed = with_quality(docs).where("kept")
+    """Documents that pass, in their own columns, without their failing lines.
+
+    A null or empty text is rejected, and a repeated row is judged like the
+    first.  Only text and n_chars change, whatever the other columns are called.
+    """
+    own = {c: c if c == "text" else f"column {i}" for i, c in enumerate(docs.columns)}
+    passed = with_quality(docs.toDF(*own.values())).where("kept")
     text = F.col("clean_text")
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
-    return passed.select(*(fresh.get(c, F.col(c)).alias(c) for c in docs.columns))
+    return passed.select(*(fresh.get(c, F.col(hidden)).alias(c) for c, hidden in own.items()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,7 +104,11 @@ def judged(found: DataFrame, owner: Column, repository: Column) -> DataFrame:
 
 
 def without_live_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
-    """``docs`` in their own columns, with the value of every live credential masked in ``text``."""
+    """``docs`` in their own columns, with the value of every live credential masked in ``text``.
+
+    A null or empty text holds none, and repeated rows stay.  Only text and
+    n_chars change; an own column named secrets is kept aside meanwhile.
+    """
     live = F.filter("secrets", lambda s: s["live"])
 
     def step(state: Column, s: Column) -> Column:
@@ -117,7 +121,9 @@ def without_live_secrets(docs: DataFrame, owner: Column, repository: Column) ->
     rest = lambda s: F.concat(s["out"], F.col("text").substr((s["at"] + 1).cast("int"), F.length("text")))
     masked = F.when(F.size(live) > 0, F.aggregate(live, begin, step, rest)).otherwise(F.col("text"))
     fresh = {"text": masked, "n_chars": F.length(masked).cast("long")}
-    return judged(with_candidates(docs), owner, repository).select(*(fresh.get(c, F.col(c)).alias(c) for c in docs.columns))
+    own = {c: "own secrets" if c.lower() == "secrets" else c for c in docs.columns}
+    return judged(with_candidates(docs.withColumnsRenamed(own)), owner, repository).select(
+        *(fresh.get(c, F.col(f"`{hidden}`")).alias(c) for c, hidden in own.items()))
 
 
 def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
