@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultspark.llm.tables import WORD, read, salted_join
+from vaultspark.llm.tables import WORD, carried, read, salted_join, written
 from vaultspark.session import checkpointed
 
 # No document is taken more often than this.
@@ -18,8 +18,6 @@ MOST_PASSES = 2
 SEARCHED_WORDS = 200_000
 # Documents of one source and length are counted in this many pieces of their random order.
 PIECES = 256
-# Pairs of source and length whose plan is sent to every task; more are joined by a shuffle.
-BROADCAST_GROUPS = 200_000
 
 
 def word_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], share: float) -> dict:
@@ -83,8 +81,9 @@ def _fit(group: pd.DataFrame) -> pd.DataFrame:
     return group[["_source", "_size"]].assign(more=fitted_counts(lengths, counts, max(0, budget)))
 
 
-def mixed_sources(docs: DataFrame, weights: Mapping[str | None, float], share: float = 1.5, seed: int = 7) -> DataFrame:
-    """``docs`` with ``size`` (words), ``source_size``, ``target`` (of its source) and ``taken`` (words the mix takes).
+def mixed_sources(docs: DataFrame, weights: Mapping[str | None, float], share: float = 1.5, seed: int = 7,
+                  keep: list[str] | None = None) -> DataFrame:
+    """``docs`` (or its columns ``keep``) with ``size`` (words), ``source_size``, ``target`` (of its source) and ``taken`` (words the mix takes).
 
     ``weights`` has one entry per value of ``source``, null included.  The mix
     takes every document of a source as often as its target allows, then once
@@ -97,24 +96,29 @@ def mixed_sources(docs: DataFrame, weights: Mapping[str | None, float], share: f
     rows, so a source or length that holds most documents stays spread out.
     """
     new = {"size": "_size", "source_size": "_source_size", "target": "_target", "taken": "_taken"}
-    return _decided(docs, weights, share, seed).select(
-        *(c for c in docs.columns if c.lower() not in new), *(F.col(c).alias(name) for name, c in new.items()))
+    mix = _decided(docs, keep or docs.columns, weights, share, seed)
+    return mix.select(*carried(mix, *new), *(F.col(c).alias(name) for name, c in new.items()))
 
 
-def _decided(docs: DataFrame, weights: Mapping[str | None, float], share: float, seed: int) -> DataFrame:
-    """``docs`` with _size, _source_size, _target, _times and _taken."""
+def _decided(docs: DataFrame, keep: list[str], weights: Mapping[str | None, float], share: float, seed: int) -> DataFrame:
+    """The columns ``keep`` of ``docs`` in a struct ``row``, with _size, _source_size, _target, _times and _taken.
+
+    Words are counted once and written with the rows.  Small tables are
+    written too, so that Spark knows their size and chooses each join by it.
+    """
     spark = docs.sparkSession
     named = dict(enumerate(weights))
-    sources = F.broadcast(spark.createDataFrame([(s, i) for i, s in named.items()], "_of string, _source int"))
-    rows = docs.withColumns({
-        "_size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-        "_key": F.xxhash64(F.lit(seed), "doc_id", "text")}).withColumn("_piece", F.pmod("_key", F.lit(PIECES)).cast("int"))
-    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
+    sources = written(spark.createDataFrame([(s, i) for i, s in named.items()], "_of string, _source int"))
+    rows = docs.select(
+        F.struct(*keep).alias("row"), F.col("source").alias("_name"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("_size"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("_key")).withColumn("_piece", F.pmod("_key", F.lit(PIECES)).cast("int"))
+    rows = written(rows.join(sources, F.col("_name").eqNullSafe(F.col("_of"))).drop("_name", "_of"))
     keys = checkpointed(rows.groupBy("_source", "_size", "_piece", "_key").count())
 
     sizes = {r[0]: int(r[1]) for r in keys.groupBy("_source").agg(F.sum(F.col("_size") * F.col("count"))).collect()}
     targets = word_targets({named[i]: n for i, n in sizes.items()}, weights, share)
-    plan = F.broadcast(spark.createDataFrame(
+    plan = written(spark.createDataFrame(
         [(i, n, targets[named[i]], min(MOST_PASSES, int(targets[named[i]] // n)) if n else 0) for i, n in sizes.items()],
         "_source int, _source_size long, _target double, _passes int"))
     lengths = keys.groupBy("_source", "_size").agg(F.sum("count").alias("n")).join(plan, "_source")
@@ -128,14 +132,11 @@ def _decided(docs: DataFrame, weights: Mapping[str | None, float], share: float,
         "*", "sum(count) over (partition by _source, _size order by _key) - count as before").where("before < need").groupBy(
         "_source", "_size").agg(F.max("_piece").alias("_cut"), F.max(F.struct("_key", "count", F.expr("need - before").alias("need"))).alias("_last"))
     whole = pieces.groupBy("_source", "_size").agg(F.coalesce(F.max(F.expr("if(before + n <= more, _piece, null)")), F.lit(-1)).alias("_whole"))
-    chosen = checkpointed(whole.join(last, ["_source", "_size"], "left").select(
+    chosen = written(whole.join(last, ["_source", "_size"], "left").select(
         F.xxhash64("_source", "_size").alias("_group"), "_whole", "_cut", "_last"))
 
     placed = rows.withColumn("_group", F.xxhash64("_source", "_size"))
-    if chosen.count() <= BROADCAST_GROUPS:
-        decided = placed.join(F.broadcast(chosen), "_group")
-    else:
-        decided = salted_join(placed, chosen, "_group", F.col("_key"))
+    decided = salted_join(placed, chosen, "_group", F.col("_key"))
     split = F.expr("coalesce(_key = _last._key and _last.count > _last.need, false)")
     inside = F.expr("_piece <= _whole or coalesce(_piece = _cut and _key <= _last._key, false)")
     sure = decided.where(~split).withColumn("_more", inside)
@@ -155,10 +156,10 @@ def cycled_weights(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2)) -> dic
 def repeated_as_taken(docs: DataFrame, weights: Mapping[str | None, float], share: float = 1.5, seed: int = 7) -> DataFrame:
     """The mix itself: each document of ``docs``, in its own columns, as often as it is taken."""
     times = F.array_repeat(F.lit(0), F.col("_times"))
-    return _decided(docs, weights, share, seed).withColumn("_copy", F.explode(times)).select(*docs.columns)
+    return _decided(docs, docs.columns, weights, share, seed).withColumn("_copy", F.explode(times)).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150 % of ``documents`` takes of each, sources weighing 3, 1, 2 in turn."""
     docs = read(spark, folder, "documents").select("doc_id", "source", "text")
-    return mixed_sources(docs, cycled_weights(docs)).select("doc_id", "size", "source_size", "target", "taken")
+    return mixed_sources(docs, cycled_weights(docs), keep=["doc_id"])
