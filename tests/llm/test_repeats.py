@@ -8,6 +8,7 @@ import pytest
 
 from vaultspark.llm import repeated_passages
 from vaultspark.llm.graph import components
+from vaultspark.llm import near_duplicates as near
 from vaultspark.llm.near_duplicates import near_duplicates, without_near_duplicates
 from vaultspark.llm.repeated_passages import without_repeated_passages
 
@@ -37,8 +38,11 @@ def shingles(text, size):
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_equal_all_pairs(spark, size):
+@pytest.mark.parametrize("size,held", [(2, None), (5, None), (2, 50)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, size, held):
+    if held:  # texts count as very long, so bands are cut into many blocks and calls
+        monkeypatch.setattr(near, "SHINGLES_PER_BLOCK", held)
+        monkeypatch.setattr(near, "SHINGLES_PER_CALL", held)
     rows = made_up_texts(size)
     sets = [shingles(r[1], size) for r in rows]
     group = list(range(len(rows)))

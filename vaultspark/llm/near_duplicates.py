@@ -23,6 +23,9 @@ PARTNERS_PER_TASK = 200
 # Members of a band that are compared as one block, and rows that one task call holds.
 BLOCK = 300
 ROWS_PER_CALL = 5_000
+# The same limits in shingles of 8 bytes, for very long texts.
+SHINGLES_PER_BLOCK = 2_000_000
+SHINGLES_PER_CALL = 8_000_000
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -173,7 +176,7 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
                          F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"))
     prints = written(map_texts(source, _fingerprint(shingle_words),
                                     "doc_id long, row_key long, n_shingles long, node long, bands array<long>"))
-    entries = prints.select("node", F.explode("bands").alias("key")).distinct()
+    entries = prints.select("node", "n_shingles", F.explode("bands").alias("key")).distinct()
     shared = entries.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
     members = written(salted_join(entries, shared.drop("last"), "key", F.col("node")))
     pairs = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
@@ -189,14 +192,15 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     groups = written(components(links))
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.count("*").alias("members")).where("low != high and members > 2")
-    rest = salted_join(placed, split.select("key", "members"), "key", F.col("node")).withColumn(
-        "blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+                                      F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")).where("low != high and members > 2")
+    rest = salted_join(placed, split.select("key", "members", "shingles"), "key", F.col("node")).withColumn(
+        "blocks", F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / SHINGLES_PER_BLOCK))).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     tiles = written(rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "node", "component", "block", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
+        "node", "n_shingles", "component", "block", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
         (F.col("block") != F.col("other")).alias("across")))
-    calls = 1 + tiles.count() // ROWS_PER_CALL
-    more = written(tiles.join(sets, "node").withColumn("call", F.pmod("tile", F.lit(calls))).groupBy("call").applyInPandas(
+    held, shingles = tiles.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    calls = 1 + max(held // ROWS_PER_CALL, shingles // SHINGLES_PER_CALL)
+    more = written(tiles.drop("n_shingles").join(sets, "node").withColumn("call", F.pmod("tile", F.lit(calls))).groupBy("call").applyInPandas(
         _tile_links(percent), "a long, b long"))
     if not more.isEmpty():
         groups = written(components(links.union(more)))
