@@ -3,18 +3,30 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from vaultspark.llm.embedding_duplicates import encoded, estimates, near_duplicate_vectors, rotations
+from vaultspark.llm import embedding_duplicates
+from vaultspark.llm.embedding_duplicates import encoded, estimates, near_duplicate_vectors, rotated, unit
 
 
 def test_estimates_are_unbiased_and_bounded():
     draw = np.random.default_rng(1)
-    base = draw.standard_normal((300, 48))
-    near = base + 0.25 * draw.standard_normal((300, 48))
-    base, near = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (base, near))
-    turned_by = rotations(48, 5)
-    estimate, error = estimates(*encoded(base, turned_by), near @ turned_by.T)
-    gap = np.diag(estimate) - (base * near).sum(axis=1)
-    assert abs(gap.mean()) < 0.005 and (np.abs(gap) < 5 * error).all()
+    for width in (1, 48, 1000):
+        base = draw.standard_normal((300, width))
+        near = base + 0.25 * draw.standard_normal((300, width))
+        base, near = unit(base), unit(near)
+        signs, _, _, factor = encoded(base, 5)
+        _, turned, step, _ = encoded(near, 5)
+        estimate, error = estimates(signs, turned, step, factor)
+        cosine = (base * near).sum(axis=1)
+        gap = np.diag(estimate) - cosine
+        assert abs(gap.mean()) < 0.005
+        assert (np.abs(gap) < 5 * error * np.sqrt((1 - cosine**2).clip(0)) + 0.02).all()
+
+
+def test_rotations_keep_inner_products():
+    vectors = np.random.default_rng(3).standard_normal((20, 70))
+    turned = rotated(vectors, 1, 4)
+    assert turned.shape == (20, 128)
+    np.testing.assert_allclose(turned @ turned.T, vectors @ vectors.T, atol=1e-9)
 
 
 def expected(rows, cosine=0.98):
@@ -46,3 +58,14 @@ def test_links_equal_all_pairs(spark):
     assert found == expected(rows)
     assert near_duplicate_vectors(df.limit(0)).count() == 0
 
+
+
+def test_wide_vectors_large_buckets_and_text_labels(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK", 7)
+    draw = np.random.default_rng(4)
+    base = draw.standard_normal((4, 4096))
+    rows = [(i, (base[i % 4] + draw.uniform(0.05, 0.2) * draw.standard_normal(4096)).tolist(), "ab"[i % 2]) for i in range(60)]
+    rows += [(100 + i, [1e300 * (1 + i), 0.0], "a") for i in range(3)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    scaled = [(i, (np.array(v) / np.abs(v).max()).tolist(), k) for i, v, k in rows]
+    assert sorted(map(tuple, near_duplicate_vectors(df).collect())) == expected(scaled)

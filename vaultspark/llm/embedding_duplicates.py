@@ -10,60 +10,128 @@ from pyspark.sql import functions as F
 from vaultspark.llm.graph import components
 from vaultspark.llm.tables import read, salted_join, written
 
-# Sign bits per vector: ROTATIONS random rotations of the vector's own width.
-ROTATIONS = 12
-# Bits that two vectors must share to meet, and the number of such bands (drawn from all sign bits).
+# Vectors are padded with zeros to a power of two, at least this one, before they are rotated.
+LEAST_SIDE = 64
+# Sign bits that two vectors must share to meet, and the number of such bands, each with bits of its own.
 # A pair at cosine 0.98 differs in a bit with probability 0.064 and meets nowhere with probability 0.0006.
 BAND_BITS = 20
 BANDS = 24
 # Standard errors of the estimate below the threshold at which a pair is dropped unseen.
 CONFIDENCE = 5.0
-# Members of a band bucket that are compared as one block, and rows that one task call holds.
+# Members of a band bucket that are compared as one block, and vector components that one task call holds.
 BLOCK = 1500
-TILE = ["label", "width", "band", "key", "low", "high"]
-ROWS_PER_CALL = 20_000
+VALUES_PER_CALL = 1 << 20
+TILE = ["bucket", "low", "high"]
+CODES = "node long, keys array<int>, signs binary, turned binary, step double, factor double"
+PARTNERS = "bucket long, low int, high int, band int, width int, node long, place int, partners binary"
 
 
-def rotations(width: int, seed: int) -> np.ndarray:
-    """ROTATIONS random orthogonal matrices, one under the other."""
-    draw = np.random.default_rng(seed)
-    return np.concatenate([np.linalg.qr(draw.standard_normal((width, width)))[0] for _ in range(ROTATIONS)])
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors at length 1; the largest component is divided out first, so that squares stay finite."""
+    vectors = vectors.astype(np.float64)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def encoded(vectors: np.ndarray, turned_by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sign bits of unit vectors after rotation, and the correction factor of each rotation.
+def rotated(vectors: np.ndarray, seed: int, rotation: int) -> np.ndarray:
+    """Vectors after one random rotation: three times random signs, then a Hadamard transform.
 
-    The factor is the inner product of the rotated vector with its own code,
-    scaled to unit length; dividing an estimate by it removes the bias.
+    It needs no matrix, so wide vectors cost little memory.
     """
-    width = vectors.shape[1]
-    turned = (vectors @ turned_by.T).reshape(len(vectors), ROTATIONS, width)
-    return turned > 0, np.abs(turned).sum(axis=2) / np.sqrt(width)
+    count, width = vectors.shape
+    side = max(LEAST_SIDE, 1 << (width - 1).bit_length())
+    turned = np.pad(vectors, ((0, 0), (0, side - width)))
+    draw = np.random.default_rng([seed, rotation])
+    for _ in range(3):
+        turned = turned * draw.choice([-1.0, 1.0], side)
+        half = 1
+        while half < side:
+            pairs = turned.reshape(count, -1, 2, half)
+            turned = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2)
+            half *= 2
+        turned = turned.reshape(count, side) / np.sqrt(side)
+    return turned
+
+
+def encoded(vectors: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What is stored of unit vectors: packed sign bits, the rotated vector in steps of a byte, the step, the factor.
+
+    The correction factor is the inner product of the rotated vector with its
+    own signs, scaled to unit length; dividing an estimate by it removes the bias.
+    """
+    turned = rotated(vectors, seed, 0)
+    step = np.abs(turned).max(axis=1) / 127
+    factor = np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
+    return np.packbits(turned > 0, axis=1), np.rint(turned / step[:, None]).astype(np.int8), step, factor
+
 
+def estimates(signs: np.ndarray, turned: np.ndarray, step: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unbiased inner products of each code (rows) with each rotated vector (columns), and an error for each row.
 
-def estimates(bits: np.ndarray, factors: np.ndarray, turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unbiased inner products of coded vectors (rows) with rotated ones (columns), and their standard errors."""
-    width = bits.shape[2]
-    codes = np.where(bits, 1.0, -1.0) / (np.sqrt(width) * factors[:, :, None] * ROTATIONS)
-    spread = ((1 / factors**2 - 1) / max(1, width - 1)).sum(axis=1) / ROTATIONS**2
-    return codes.reshape(len(bits), -1) @ turned.T, np.sqrt(spread)
+    The standard error of a pair is its row's error times the sine of the pair's angle.
+    """
+    side = turned.shape[1]
+    codes = np.unpackbits(signs, axis=1).astype(np.float32) * 2 - 1
+    codes /= (np.sqrt(side) * factor)[:, None]
+    return codes @ (turned * step[:, None].astype(np.float32)).T, np.sqrt((1 / factor**2 - 1).clip(0) / (side - 1))
 
 
-def _band_keys(bits: np.ndarray, seed: int) -> np.ndarray:
-    flat = bits.reshape(len(bits), -1)
-    draw = np.random.default_rng(seed + 1)
-    chosen = [draw.choice(flat.shape[1], min(BAND_BITS, flat.shape[1]), replace=False) for _ in range(BANDS)]
-    return np.stack([flat[:, c] @ (1 << np.arange(len(c))) for c in chosen], axis=1)
+def _band_keys(vectors: np.ndarray, seed: int) -> np.ndarray:
+    side = max(LEAST_SIDE, 1 << (vectors.shape[1] - 1).bit_length())
+    turns = range(1, 1 + -(-BANDS * BAND_BITS // side))
+    bits = np.concatenate([rotated(vectors, seed, turn) > 0 for turn in turns], axis=1)[:, :BANDS * BAND_BITS]
+    return bits.reshape(len(vectors), BANDS, BAND_BITS) @ (1 << np.arange(BAND_BITS, dtype=np.int32))
 
 
 def _coder(seed: int):
     def run(frames):
         for frame in frames:
             for width, same in frame.groupby(frame["embedding"].map(len)):
-                vectors = np.stack(same["embedding"]).astype(np.float64)
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                keys = _band_keys(encoded(vectors, rotations(width, seed))[0], seed)
-                yield pd.DataFrame({"node": same["node"], "keys": list(keys)})
+                rows = max(1, VALUES_PER_CALL // width)
+                for start in range(0, len(same), rows):
+                    part = same.iloc[start:start + rows]
+                    vectors = unit(np.stack(part["embedding"]))
+                    signs, turned, step, factor = encoded(vectors, seed)
+                    yield pd.DataFrame({
+                        "node": part["node"].to_numpy(), "keys": list(_band_keys(vectors, seed)), "signs": [x.tobytes() for x in signs],
+                        "turned": [x.tobytes() for x in turned], "step": step, "factor": factor})
+    return run
+
+
+def _tiles(frame: pd.DataFrame):
+    """The bucket tiles of one call, each with its rows by node."""
+    frame = frame.sort_values([*TILE, "node"], kind="stable")
+    cuts = np.flatnonzero((frame[TILE].diff() != 0).any(axis=1).to_numpy())
+    return (frame.iloc[a:b] for a, b in zip(cuts, [*cuts[1:], len(frame)], strict=True))
+
+
+def _packed(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
+
+
+def _candidates(cosine: float):
+    sine = np.sqrt(max(0.0, 1 - cosine**2))
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        """Members of each tile with a partner that may be near enough, and these partners as one bit per place."""
+        found = [pd.DataFrame({name: [] for name in [*TILE, "band", "width", "node", "place", "partners"]})]
+        for tile in _tiles(frame):
+            if len(tile) < 2:
+                continue
+            step = tile["step"].to_numpy()
+            estimate, error = estimates(_packed(tile["signs"], np.uint8), _packed(tile["turned"], np.int8), step, tile["factor"].to_numpy())
+            # The second term is the most that rounding to steps can take away.
+            side = 8 * len(tile["signs"].iloc[0])
+            slack = CONFIDENCE * sine * error[:, None] + step * np.sqrt(side) / 2 / tile["factor"].to_numpy()[:, None]
+            near = np.triu(estimate >= cosine - slack, 1)
+            # Within a tile of two different blocks, pairs inside one block belong to that block's own tile.
+            if tile["low"].iloc[0] != tile["high"].iloc[0]:
+                block = tile["block"].to_numpy()
+                near &= block[:, None] != block
+            places = np.flatnonzero(near.any(axis=0) | near.any(axis=1))
+            found.append(tile.iloc[places][[*TILE, "band", "width", "node"]].assign(
+                place=places, partners=[x.tobytes() for x in np.packbits(near[places], axis=1)]))
+        return pd.concat(found[1:] or found)
     return run
 
 
@@ -80,40 +148,34 @@ def _summed(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.n
     return np.stack([nodes[some], linked[some], nodes[low[some]]], axis=1)
 
 
-def _blocks(cosine: float, seed: int):
+def _exact(cosine: float):
     def links(frame: pd.DataFrame) -> pd.DataFrame:
-        """Per vector of each bucket tile: the vectors linked with it there, and one that their links lead to.
+        """Per candidate of each tile: the vectors linked with it there, and one that its links lead to.
 
         A link counts in the first band in which both vectors meet.
         """
-        frame = frame.sort_values([*TILE, "node"], kind="stable")
-        cuts = np.flatnonzero((frame[TILE].diff() != 0).any(axis=1).to_numpy())
         found = [np.zeros((0, 3), np.int64)]
-        turned_by: dict[int, np.ndarray] = {}
-        for a, b in zip(cuts, [*cuts[1:], len(frame)], strict=True):
-            if b - a < 2:
-                continue
-            tile, width = frame.iloc[a:b], int(frame["width"].iloc[a])
-            if width not in turned_by:
-                turned_by[width] = rotations(width, seed)
-            vectors = np.stack(tile["embedding"]).astype(np.float64)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            bits, factors = encoded(vectors, turned_by[width])
-            estimate, error = estimates(bits, factors, vectors @ turned_by[width].T)
-            left, right = np.nonzero(np.triu(estimate + CONFIDENCE * error[:, None] >= cosine, 1))
-            # Within a tile of two different blocks, pairs inside one block belong to that block's own tile.
-            block, band = tile["block"].to_numpy(), int(tile["band"].iloc[0])
-            across = (block[left] != block[right]) | (tile["low"].iloc[0] == tile["high"].iloc[0])
-            left, right = left[across], right[across]
-            exact = np.einsum("ij,ij->i", vectors[left], vectors[right]) >= cosine
-            left, right = left[exact], right[exact]
-            keys = _band_keys(bits, seed)[:, :band]
-            first = ~(keys[left] == keys[right]).any(axis=1)
-            found.append(_summed(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[first], right[first]))
+        for tile in _tiles(frame):
+            place = tile["place"].to_numpy()
+            left, right = np.nonzero(np.unpackbits(_packed(tile["partners"], np.uint8), axis=1)[:, place])
+            vectors = unit(np.stack(tile["embedding"]))
+            keys = np.stack(tile["keys"])[:, :int(tile["band"].iloc[0])]
+            some = max(1, VALUES_PER_CALL // max(vectors.shape[1], BANDS))
+            linked = np.zeros(len(left), bool)
+            for start in range(0, len(left), some):
+                a, b = left[start:start + some], right[start:start + some]
+                linked[start:start + some] = (np.einsum("ij,ij->i", vectors[a], vectors[b]) >= cosine) & ~(keys[a] == keys[b]).any(axis=1)
+            found.append(_summed(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[linked], right[linked]))
         return pd.DataFrame(np.concatenate(found), columns=["node", "linked", "top"])
     return links
 
 
+def _in_calls(tiles: DataFrame) -> DataFrame:
+    """``tiles`` grouped so that a call holds whole tiles and about VALUES_PER_CALL vector components."""
+    values = tiles.agg(F.sum("width")).first()[0] or 0
+    return tiles.withColumn("call", F.pmod(F.xxhash64(*TILE), F.lit(1 + values // VALUES_PER_CALL)))
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int = 7) -> DataFrame:
     """Link vectors of one label whose cosine, in double precision, is at least ``cosine``.
 
@@ -123,11 +185,12 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int =
     A row links with nothing if its label or vector is null, or the vector is
     empty, zero or holds a null or non-finite component.
 
-    Equal vectors are one node with a count.  Other pairs are sought among
-    vectors that share BAND_BITS sign bits in one of BANDS bands; large buckets
+    Equal vectors are one node with a count.  Each node is coded once.  Nodes
+    that share BAND_BITS sign bits in one of BANDS bands meet; large buckets
     are cut into blocks that are compared two by two, so every pair of a
-    bucket is looked at.  What is written grows with the vectors, not with the
-    pairs.  Vectors of different widths never meet.
+    bucket is looked at.  Codes alone decide which pairs may be near enough,
+    and whole vectors are read for those only.  What is written grows with the
+    vectors, not with the pairs.  Vectors of different widths never meet.
     """
     good = (F.col("label").isNotNull() & (F.size("embedding") > 0)
             & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -137,18 +200,19 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int =
         "node", F.when(F.col("good"), F.xxhash64("label", "embedding"))))
     nodes = written(rows.where("good").groupBy("node", "label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).withColumn("width", F.size("embedding")))
-    coded = nodes.select("node", "embedding").mapInPandas(_coder(seed), "node long, keys array<long>")
-    entries = written(coded.join(nodes.select("node", "label", "width"), "node").select(
-        "node", "label", "width", F.posexplode("keys").alias("band", "key")).withColumn("bucket", F.struct("label", "width", "band", "key")))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    met = salted_join(entries, buckets, "bucket", F.col("node")).withColumn(
+    codes = written(nodes.select("node", "embedding").mapInPandas(_coder(seed), CODES))
+    entries = written(codes.select("node", "keys").join(nodes.select("node", "label", "width"), "node").select(
+        "node", F.posexplode("keys").alias("band", "key"), "label", "width").select(
+        "node", "band", "width", F.struct("label", "width", "band", "key").alias("met")))
+    buckets = written(entries.groupBy("met").agg(F.count("*").alias("members")).where("members > 1").withColumn(
+        "bucket", F.monotonically_increasing_id()))
+    met = salted_join(entries, buckets, "met", F.col("node")).withColumn(
         "blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn("block", F.pmod(F.xxhash64("node", F.lit(seed)), "blocks").cast("int"))
     tiles = written(met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "node", "label", "width", "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    calls = 1 + tiles.count() // ROWS_PER_CALL
-    links = written(tiles.join(nodes.select("node", "embedding", "copies"), "node").withColumn(
-        "call", F.pmod(F.xxhash64(*TILE), F.lit(calls))).groupBy("call").applyInPandas(
-        _blocks(cosine, seed), "node long, linked long, top long"))
+        "node", "width", "bucket", "band", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    near = written(_in_calls(tiles).join(codes.drop("keys"), "node").groupBy("call").applyInPandas(_candidates(cosine), PARTNERS))
+    whole = nodes.select("node", "embedding", "copies").join(codes.select("node", "keys"), "node")
+    links = written(_in_calls(near).join(whole, "node").groupBy("call").applyInPandas(_exact(cosine), "node long, linked long, top long"))
 
     linked = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     groups = components(links.select(F.col("node").alias("a"), F.col("top").alias("b")))
