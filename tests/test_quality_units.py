@@ -1,6 +1,7 @@
 """Quality checks on injected defects, sketches and ranking against brute force."""
 
 import datetime as dt
+import hashlib
 import random
 from collections import Counter
 
@@ -102,3 +103,24 @@ def test_row_index_is_a_permutation_in_order(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("x")).repartition(9)
     got = sorted((r["pos"], r["x"]) for r in row_index(df, [F.col("x")], "pos").collect())
     assert got == [(i + 1, i) for i in range(500)]
+
+
+def test_vault_integrity_finds_repeated_keys_and_rows_without_a_hub(spark):
+    def rows(values, schema):
+        return spark.createDataFrame(values, schema)
+
+    def digest(key):
+        return hashlib.sha256(str(key).encode()).hexdigest()
+
+    hubs = {"hub_a": rows([(digest(1),), (digest(1),), (None,)], "hash_key string"), "hub_b": rows([(digest(7),)], "hash_key string")}
+    link = rows([("x", 1, 7), ("x", 1, 8), ("y", None, 7), (None, 1, 7)], "hash_key string, a long, b long")
+    day = dt.datetime(2024, 1, 1)
+    sat = rows([(digest(7), day), (digest(7), day), (digest(9), day), (None, day)], "hash_key string, load_timestamp timestamp")
+    found = quality.vault_integrity(hubs, {"link": (link, ("a", "b"), ("hub_a", "hub_b"))}, {"sat": (sat, "hub_b")}).collect()
+    assert sorted(map(tuple, found)) == [("hub_a", 1, 0), ("hub_b", 0, 0), ("link", 1, 2), ("sat", 1, 2)]
+
+
+def test_hash_consistency_finds_wrong_and_shared_hashes(spark):
+    right = hashlib.sha256(b"123").hexdigest()
+    link = spark.createDataFrame([(right, 1, 23), (right, 12, 3), ("wrong", 4, 5), (None, 6, None), (None, 6, 7)], "hash_key string, a long, b long")
+    assert tuple(quality.hash_consistency({"link": (link, ("a", "b"))}).first()) == ("link", 2, 1)

@@ -161,3 +161,11 @@ def test_history_and_end_dates_match_brute_force_with_a_hot_key(spark):
     dated = history.end_dated(history.sat_versions(df, "k", ("v",)), key="k")
     got = sorted(((r.k, r.v, r.load_timestamp, r.end_date) for r in dated.collect()), key=repr)
     assert got == _brute_force_versions(rows)
+
+
+def test_product_dimension_has_the_margin_of_the_latest_price(spark):
+    rows = [(1, "lamp", "Home", 9.0, 4.5, ts(1)), (1, "lamp", "Home", 10.0, 12.5, ts(2)), (1, "lamp", "Home", 10.0, 12.5, ts(2)),
+            (2, "sock", None, None, 1.0, ts(1)), (None, "lost", "Home", 1.0, 1.0, ts(3))]
+    products = spark.createDataFrame(rows, "product_id long, product_name string, category string, price double, cost double, extract_ts timestamp")
+    found = {r.product_id: r.profit_margin for r in marts.dim_product(products).collect()}
+    assert found == {1: -2.5, 2: None}

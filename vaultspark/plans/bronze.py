@@ -156,6 +156,30 @@ UNION ALL SELECT table_kind, NULL, CAST(sum(row_count) AS BIGINT) FROM c GROUP B
 UNION ALL SELECT NULL, NULL, CAST(sum(row_count) AS BIGINT) FROM c"""
 
 
+def _latest_count_sql(feed: str, key: str, columns: str) -> str:
+    return f"""(SELECT count(*) FROM (SELECT DISTINCT {key}, {columns} FROM (
+    SELECT *, rank() OVER (PARTITION BY {key} ORDER BY extract_ts DESC) AS r FROM {feed} WHERE {key} IS NOT NULL) WHERE r = 1))"""
+
+
+_STAR_COUNTS = f"""
+  SELECT 'dimension' AS table_kind, 'dim_date' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT order_date FROM order_feed)) AS row_count
+  UNION ALL SELECT 'dimension', 'dim_customer', {_latest_count_sql(
+      "customer_feed", "customer_id", "first_name, last_name, email, phone, address, city, state, zip_code")}
+  UNION ALL SELECT 'dimension', 'dim_product', {_latest_count_sql("product_feed", "product_id", "product_name, category, price, cost")}
+  UNION ALL SELECT 'fact', 'fact_sales', (SELECT count(*) FROM (SELECT DISTINCT order_id, product_id FROM order_item_feed))
+  UNION ALL SELECT 'fact', 'fact_order_summary', {_latest_count_sql(
+      "(SELECT * FROM order_feed WHERE order_id IN (SELECT order_id FROM order_item_feed))", "order_id",
+      "customer_id, order_date, total_amount, status, created_date")}"""
+
+STAR_VERIFY_SQL = f"SELECT table_name, true AS readable, row_count FROM ({_STAR_COUNTS})"
+
+GOLD_SUMMARY_SQL = f"""
+WITH c AS ({_STAR_COUNTS})
+SELECT table_kind, table_name, row_count FROM c
+UNION ALL SELECT table_kind, NULL, CAST(sum(row_count) AS BIGINT) FROM c GROUP BY table_kind
+UNION ALL SELECT NULL, NULL, CAST(sum(row_count) AS BIGINT) FROM c"""
+
+
 def _csv_totals_sql(table: str) -> str:
     spec = retail.SOURCE_BY_TABLE[table]
     nulls = " + ".join(f"count(*) - count({c})" for c in spec.schema.names)

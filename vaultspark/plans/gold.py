@@ -11,7 +11,7 @@ from vaultspark.operators import analytics as ops
 from vaultspark.operators import history, marts, vault
 from vaultspark.operators.latest import current_lines, latest_rows
 from vaultspark.plans.analytics import sales_fact_measured
-from vaultspark.plans.silver import customer_versions_end_dated
+from vaultspark.plans.silver import SAT_END_DATING_SQL, customer_versions_end_dated
 from vaultspark.plans.warehouse import Warehouse
 from vaultspark.sources import feeds
 
@@ -180,3 +180,8 @@ nx AS (SELECT product_id, extract_ts, lead(extract_ts) OVER (PARTITION BY produc
 SELECT v.product_id, v.product_name, v.category, v.price, v.cost, v.price - v.cost AS profit_margin,
        v.extract_ts AS effective_date, nx.end_date, nx.end_date IS NULL AS is_current
 FROM v JOIN nx USING (product_id, extract_ts)"""
+
+DIM_CUSTOMER_SCD2_SQL = f"""
+SELECT customer_id, first_name, last_name, email, phone, address, city, state, zip_code,
+       first_name || ' ' || last_name AS full_name, effective_date, end_date, is_current
+FROM ({SAT_END_DATING_SQL})"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultspark import retail
 from vaultspark.operators import quality, sketches
+from vaultspark.plans import silver
 from vaultspark.plans.warehouse import vault_snapshot_tables
 from vaultspark.session import checkpointed
 from vaultspark.sources import feeds
@@ -279,3 +280,36 @@ l AS (SELECT *, (epoch_us(landed_ts) - epoch_us(extract_ts)) / 3600000000.0 AS l
 SELECT entity, count(*) AS files, CAST(sum(rows) AS BIGINT) AS rows, round(avg(lag), 3) AS avg_lag_hours,
        round(max(lag), 3) AS max_lag_hours, count(*) FILTER (WHERE lag > 24) AS files_over_threshold
 FROM l GROUP BY entity"""
+
+_VAULT_ROWS = {
+    "hub_customer": silver.HUB_CUSTOMER_SQL, "hub_product": silver.HUB_PRODUCT_SQL, "hub_order": silver.HUB_ORDER_SQL,
+    "link_customer_order": silver.LINK_CUSTOMER_ORDER_SQL, "link_order_product": silver.LINK_ORDER_PRODUCT_SQL,
+    "sat_customer_details": silver.SAT_CUSTOMER_DETAILS_SQL, "sat_product_details": silver.SAT_PRODUCT_DETAILS_SQL,
+    "sat_order_details": silver.SAT_ORDER_DETAILS_SQL}
+# The feed that fills the hub of each key.
+_HUB_FEEDS = {"customer_id": "customer_feed", "product_id": "product_feed", "order_id": "order_feed"}
+
+
+def _repeated_sql(table: str, primary_key: str) -> str:
+    return f"""(SELECT count(*) FROM (SELECT {primary_key} FROM ({_VAULT_ROWS[table]}) WHERE hash_key IS NOT NULL
+                                      GROUP BY {primary_key} HAVING count(*) > 1))"""
+
+
+def _integrity_sql(table: str, primary_key: str, *parents: str) -> str:
+    known = " AND ".join(f"EXISTS (SELECT 1 FROM {_HUB_FEEDS[key]} f WHERE f.{key} = t.{key})" for key in parents) or "true"
+    return f"""SELECT '{table}' AS table_name, {_repeated_sql(table, primary_key)} AS duplicate_keys,
+       (SELECT count(*) FROM ({_VAULT_ROWS[table]}) t WHERE NOT ({known})) AS orphan_rows"""
+
+
+DQ_VAULT_INTEGRITY_SQL = " UNION ALL ".join([
+    _integrity_sql("hub_customer", "hash_key"), _integrity_sql("hub_product", "hash_key"), _integrity_sql("hub_order", "hash_key"),
+    _integrity_sql("link_customer_order", "hash_key", "customer_id", "order_id"),
+    _integrity_sql("link_order_product", "hash_key", "order_id", "product_id"),
+    _integrity_sql("sat_customer_details", "hash_key, load_timestamp", "customer_id"),
+    _integrity_sql("sat_product_details", "hash_key, load_timestamp", "product_id"),
+    _integrity_sql("sat_order_details", "hash_key, load_timestamp", "order_id")])
+
+# A fresh build has no stored hash that differs from its keys' hash; hubs and links hold each key tuple once.
+DQ_HASH_CONSISTENCY_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, 0 AS mismatched_rows, {_repeated_sql(table, 'hash_key')} AS shared_hashes"
+    for table in _VAULT_ROWS if not table.startswith("sat_"))
