@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from vaultspark import retail
+from vaultspark.plans import landing as landing_jobs
 from vaultspark.sources import landing, layout
+from vaultspark.streaming import jobs
 
 HEADER = "customer_id,first_name,last_name,email,phone,address,city,state,zip_code,created_date,updated_date"
 
@@ -217,3 +219,26 @@ def test_csv_parser_round_trips_random_quoted_fields(spark):
     got = {r.customer_id: (r.first_name, r.last_name, r.email, r.phone, r.address, r.city, r.state, r.zip_code,
                            r.created_date, r.updated_date) for r in parsed.valid.collect()}
     assert got == expected
+
+
+def test_landed_lines_are_written_once_by_outcome(spark, tmp_path):
+    lines = ["order file", '{"order_id": 1, "total_amount": 2.50}', '{"order_id": "x"}', "", '{"order_id": 2}']
+    written = landing_jobs.ingested(spark, landing.parse_json_lines(_lines(spark, "drop/o.json", lines)), str(tmp_path), "orders")
+    assert sorted(r.order_id for r in written.valid.collect()) == [1, 2]
+    assert sorted((r.line, r.reason) for r in written.quarantine.collect()) == [('order file', "malformed_json"), ('{"order_id": "x"}', "bad_order_id")]
+    files = written.valid.select("_metadata.file_path").distinct().collect()
+    assert files and all("outcome=valid" in f.file_path for f in files)
+
+
+def test_streamed_order_lines_reach_bronze_once_across_restarts(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 10, "a"), (1, 10, "a"), (2, None, None)], "order_item_id long, order_id long, source_file string")
+    sink, progress = str(tmp_path / "bronze"), str(tmp_path / "progress")
+    for run in range(3):
+        if run < 2:
+            lines.withColumn("order_id", F.col("order_id") + run).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        jobs.run_available(jobs.bronze_stream(spark, str(tmp_path / "landing"), lines.schema, sink, progress, 1))
+    rows = spark.read.parquet(sink)
+    assert sorted(map(tuple, rows.select(*lines.columns).collect()), key=repr) == sorted(
+        [(1, 10, "a"), (1, 10, "a"), (1, 11, "a"), (1, 11, "a"), (2, None, None), (2, None, None)], key=repr)
+    loads = rows.groupBy("load_id").agg(F.count("*").alias("n"), F.countDistinct("ingestion_timestamp").alias("times"), F.min("source_system")).collect()
+    assert sorted(map(lambda r: tuple(r)[1:], loads)) == [(3, 1, "sample_data")] * 2

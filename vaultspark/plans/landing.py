@@ -18,21 +18,25 @@ def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.landing_lines(spark, data_dir).where(F.col("file_name").endswith(".json"))
 
 
-def _ingest(spark: SparkSession, parsed: landing.Parsed, label: str, table: str) -> DataFrame:
-    store = TableStore(spark, new_run_dir(spark, label))
-    store.write(parsed.valid, table)
-    store.write(parsed.quarantine, f"{table}_quarantine")
-    return store.read(table)
+def ingested(spark: SparkSession, parsed: landing.Parsed, root: str, table: str) -> landing.Parsed:
+    """Write parsed lines under ``root`` and read them back.
+
+    Lines are parsed once: valid rows go to one partition of the table and
+    quarantined lines to another, and a reader of one skips the files of the other.
+    """
+    store = TableStore(spark, root)
+    store.write(parsed.rows, table, ("outcome",))
+    return landing.Parsed(store.read(table), parsed.columns)
 
 
 def landing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse dropped customer CSV files; write valid rows to bronze and bad lines to quarantine."""
-    return _ingest(spark, landing.parse_csv_lines(csv_lines(spark, data_dir)), "landing-csv", "customers_csv")
+    return ingested(spark, landing.parse_csv_lines(csv_lines(spark, data_dir)), new_run_dir(spark, "landing-csv"), "customers_csv").valid
 
 
 def landing_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse dropped order JSON-lines files; write valid orders and quarantine the rest."""
-    return _ingest(spark, landing.parse_json_lines(json_lines(spark, data_dir)), "landing-json", "orders_json")
+    return ingested(spark, landing.parse_json_lines(json_lines(spark, data_dir)), new_run_dir(spark, "landing-json"), "orders_json").valid
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:

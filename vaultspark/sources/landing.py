@@ -30,10 +30,30 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 @dataclass(frozen=True)
 class Parsed:
-    """Valid rows and quarantined lines of one parse."""
+    """Each parsed line once, as ``rows``.
 
-    valid: DataFrame
-    quarantine: DataFrame
+    ``outcome`` is ``valid`` or ``quarantined``; the declared columns follow,
+    and for a quarantined line the ``line`` itself and the ``reason``.
+    """
+
+    rows: DataFrame
+    columns: tuple[str, ...]
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.rows.where(F.col("outcome") == "valid").select("file_name", "line_no", *self.columns)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.rows.where(F.col("outcome") == "quarantined").select(*QUARANTINE_COLUMNS)
+
+
+def _parsed(staged: DataFrame, reason: Column, columns: dict[str, Column]) -> Parsed:
+    checked = staged.withColumn("_reason", reason)
+    return Parsed(checked.select(
+        F.when(F.col("_reason").isNull(), "valid").otherwise("quarantined").alias("outcome"),
+        "file_name", "line_no", *[value.alias(name) for name, value in columns.items()],
+        F.when(F.col("_reason").isNotNull(), F.col("line")).alias("line"), F.col("_reason").alias("reason")), tuple(columns))
 
 
 def _typed(text: Column, type_name: str) -> Column:
@@ -74,12 +94,7 @@ def parse_csv_lines(lines: DataFrame, columns=CUSTOMER_CSV_COLUMNS) -> Parsed:
               .when(F.size("_fields") != n, "field_count")
               .when(~key_ok, f"bad_{columns[0][0]}")
               .when(~all_typed, "bad_type"))
-    checked = staged.withColumn("_reason", reason)
-    valid = checked.where(F.col("_reason").isNull()).select(
-        "file_name", "line_no", *[typed[i].alias(name) for i, (name, _) in enumerate(columns)])
-    quarantine = checked.where(F.col("_reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("_reason").alias("reason"))
-    return Parsed(valid, quarantine)
+    return _parsed(staged, reason, {name: typed[i] for i, (name, _) in enumerate(columns)})
 
 
 def conform_csv_lines(lines: DataFrame, columns=CUSTOMER_CSV_COLUMNS) -> DataFrame:
@@ -148,14 +163,9 @@ def parse_json_lines(lines: DataFrame) -> Parsed:
                     "bad_order_date")
               .when(~absent["total_amount"] & ~amount_ok, "bad_total_amount")
               .when(~absent["status"] & (t["status"] != "STRING"), "bad_status"))
-    checked = staged.withColumn("_reason", reason)
-    valid = checked.where(F.col("_reason").isNull()).select(
-        "file_name", "line_no",
-        F.variant_get(F.col("_v"), "$.order_id", "bigint").alias("order_id"),
-        F.try_variant_get(F.col("_v"), "$.customer_id", "bigint").alias("customer_id"),
-        parse_date(order_date).alias("order_date"),
-        amount.alias("total_amount"),
-        F.try_variant_get(F.col("_v"), "$.status", "string").alias("status"))
-    quarantine = checked.where(F.col("_reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("_reason").alias("reason"))
-    return Parsed(valid, quarantine)
+    return _parsed(staged, reason, {
+        "order_id": F.try_variant_get(F.col("_v"), "$.order_id", "bigint"),
+        "customer_id": F.try_variant_get(F.col("_v"), "$.customer_id", "bigint"),
+        "order_date": parse_date(order_date),
+        "total_amount": amount,
+        "status": F.try_variant_get(F.col("_v"), "$.status", "string")})
