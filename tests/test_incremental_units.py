@@ -7,8 +7,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vaultspark import retail
+from vaultspark.functions.hashing import hash_key
 from vaultspark.operators import history
+from vaultspark.operators.incremental import BatchedStore, load_satellite_batch, observations_of
 from vaultspark.plans import incremental
+from vaultspark.sources.keyed import possible_rows
 from vaultspark.streaming import jobs
 
 
@@ -62,6 +65,19 @@ def test_file_by_file_load_with_late_file_equals_full_history(spark):
                                                 tables=("sat_order_details", "hub_order")) == 0
 
 
+def test_late_keys_read_only_files_that_may_hold_them(spark):
+    store = BatchedStore(spark, tempfile.mkdtemp(prefix="vault-"))
+    orders = spark.range(200).select(F.col("id").alias("order_id"), F.lit("PENDING").alias("status"), F.lit(dt.datetime(2024, 1, 2)).alias("extract_ts"))
+    load_satellite_batch(store, "sat", orders, "order_id", ("status",), 1)
+    store.commit(1, spark.createDataFrame([("orders", "f", 200)], "entity string, source_file string, rows long"))
+    late = spark.createDataFrame([(7,), (1000,)], "order_id long")
+    found = observations_of(store, "sat", late)
+    assert [r.order_id for r in found.collect()] == [7]
+    stored = spark.read.parquet(store.path("sat_obs"))
+    read = possible_rows(stored, late.select(hash_key("order_id")), 1).select("_metadata.file_path").distinct().count()
+    assert 0 < read <= 2 < stored.select("_metadata.file_path").distinct().count() / 4
+
+
 def test_end_dates_are_restated_after_each_batch(spark):
     data_dir = _order_feed_dir(spark)
     root = tempfile.mkdtemp(prefix="vault-")
