@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vaultspark.session import new_run_dir
+from vaultspark.session import written
+
+__all__ = ["WORD", "carried", "map_texts", "read", "salted_join", "written"]
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,28 +34,18 @@ def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iter
     return df.mapInArrow(function, schema)
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written once to a new folder of the shared storage and read back.
-
-    Where joins follow each other in a loop this serves better than a
-    checkpoint: the planner sees the table's real size, while the size it
-    assumes for a checkpoint multiplies with every join before it.
-    """
-    path = new_run_dir(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def salted_join(left: DataFrame, right: DataFrame, key: str, spread: Column, how: str = "inner",
                 salts: int = 8) -> DataFrame:
     """Equi-join on ``key`` where one key may hold a large share of ``left``.
 
     Left rows of a key are dealt over ``salts`` tasks by ``spread``; the right
-    side, with one narrow row per key, is repeated for each of them.
+    side, with one narrow row per key, is repeated for each of them.  The
+    repeated rows are shuffled, never broadcast: Spark would judge them by the
+    size of the rows before they were repeated, and the driver has to hold them.
     """
     dealt = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def carried(df: DataFrame, *new: str) -> list[Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultspark.functions.hashing import composite_hash_key, composite_key_text, hash_key
-from vaultspark.operators.spread import spread_join
+from vaultspark.session import written
 
 
 def _stack(frames: list[DataFrame]) -> DataFrame:
@@ -149,31 +149,42 @@ def vault_integrity(hubs: dict[str, DataFrame], links: dict[str, tuple[DataFrame
     ``links`` maps a link to (frame, keys, parent hub names); ``sats`` maps a
     satellite to (frame, parent hub name).  Hub and link keys are hash_key,
     satellite keys (hash_key, load_timestamp).
+
+    Repeated keys are sought by short codes, and only keys whose code repeats
+    are compared.  Hashes are compared as bytes, half as long as their digits.  Each key of a
+    link is looked up in its hub once, however many rows hold it; the keys that
+    lack a parent are written, so that Spark knows how few they are.
     """
+    def packed(digest: str | Column) -> Column:
+        text = F.col(digest) if isinstance(digest, str) else digest
+        return F.when(text.rlike("^[0-9a-f]{64}$"), F.unhex(text)).otherwise(F.encode(text, "UTF-8"))
+
     def dups(df: DataFrame, pk: list[str]) -> DataFrame:
-        return (df.where(F.col("hash_key").isNotNull()).groupBy(*pk).count()
+        keyed = df.where(F.col("hash_key").isNotNull()).select(*pk, F.xxhash64(*pk).alias("_code"))
+        codes = written(keyed.groupBy("_code").count().where("count > 1").select("_code"))
+        return (keyed.join(codes, "_code", "left_semi").groupBy(*pk).count()
                 .agg(F.count_if(F.col("count") > 1).cast("bigint").alias("duplicate_keys")))
 
     def hub_hashes(name: str) -> DataFrame:
-        return hubs[name].where(F.col("hash_key").isNotNull()).select("hash_key").distinct()
+        return hubs[name].where(F.col("hash_key").isNotNull()).select(packed("hash_key").alias("hash_key")).distinct()
 
     frames = []
     for name, df in hubs.items():
         frames.append(dups(df, ["hash_key"]).select(F.lit(name).alias("table_name"), "duplicate_keys",
                                                     F.lit(0).cast("bigint").alias("orphan_rows")))
     for name, (df, keys, parents) in links.items():
-        marked = df.select(*[hash_key(k).alias(f"_p{i}") for i, k in enumerate(keys)])
-        for i, parent in enumerate(parents):
-            hh = hub_hashes(parent).select(F.col("hash_key").alias(f"_p{i}"), F.lit(True).alias(f"_ok{i}"))
-            others = [f"_p{j}" for j in range(len(keys)) if j != i]
-            marked = spread_join(marked, hh, f"_p{i}", others, "left")
-        ok = reduce(lambda a, b: a & b, [F.coalesce(F.col(f"_ok{i}"), F.lit(False)) for i in range(len(parents))])
-        orphans = marked.agg(F.count_if(~ok).cast("bigint").alias("orphan_rows"))
+        marked, orphan = df.select(*keys), F.lit(False)
+        for i, (k, parent) in enumerate(zip(keys, parents, strict=True)):
+            used = df.where(F.col(k).isNotNull()).select(k).distinct().withColumn("hash_key", packed(hash_key(k)))
+            lost = written(used.join(hub_hashes(parent), "hash_key", "left_anti").select(k, F.lit(True).alias(f"_lost{i}")))
+            marked = marked.join(lost, k, "left")
+            orphan = orphan | F.col(k).isNull() | F.col(f"_lost{i}").isNotNull()
+        orphans = marked.agg(F.count_if(orphan).cast("bigint").alias("orphan_rows"))
         frames.append(_side_by_side(dups(df, ["hash_key"]), orphans)
                       .select(F.lit(name).alias("table_name"), "duplicate_keys", "orphan_rows"))
     for name, (df, parent) in sats.items():
         hh = hub_hashes(parent).select(F.col("hash_key").alias("_ph"), F.lit(True).alias("_ok"))
-        per_hash = df.groupBy("hash_key").agg(F.count(F.lit(1)).alias("_rows"))
+        per_hash = df.groupBy(packed("hash_key").alias("hash_key")).agg(F.count(F.lit(1)).alias("_rows"))
         orphans = (per_hash.join(hh, per_hash["hash_key"].eqNullSafe(hh["_ph"]), "left")
                    .agg(F.coalesce(F.sum(F.when(F.col("_ok").isNull(), F.col("_rows"))), F.lit(0))
                         .cast("bigint").alias("orphan_rows")))

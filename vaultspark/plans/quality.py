@@ -9,7 +9,7 @@ from vaultspark import retail
 from vaultspark.operators import quality, sketches
 from vaultspark.plans import silver
 from vaultspark.plans.warehouse import vault_snapshot_tables
-from vaultspark.session import checkpointed
+from vaultspark.session import written
 from vaultspark.sources import feeds
 
 KEY_COLUMNS = {s.table: s.keys for s in retail.SOURCES}
@@ -97,10 +97,10 @@ def dq_vault_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     The keys of every vault table are built from the feeds once, since each is read for several tests.
     """
     tables = _snapshot_from_feeds(spark, data_dir)
-    hubs = {h.name: checkpointed(tables[h.name].select("hash_key")) for h in retail.HUBS}
-    links = {link.name: (checkpointed(tables[link.name].select("hash_key", *link.keys)), link.keys, link.hubs)
+    hubs = {h.name: written(tables[h.name].select("hash_key")) for h in retail.HUBS}
+    links = {link.name: (written(tables[link.name].select("hash_key", *link.keys)), link.keys, link.hubs)
              for link in retail.LINKS}
-    sats = {s.name: (checkpointed(tables[s.name].select("hash_key", "load_timestamp")), s.hub)
+    sats = {s.name: (written(tables[s.name].select("hash_key", "load_timestamp")), s.hub)
             for s in retail.SATELLITES}
     return quality.vault_integrity(hubs, links, sats)
 
