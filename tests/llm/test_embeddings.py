@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vaultspark.llm import embedding_duplicates
 from vaultspark.llm.embedding_duplicates import encoded, estimates, near_duplicate_vectors, rotated, unit
+from vaultspark.llm.tables import salted_join
 
 
 def test_estimates_are_unbiased_and_bounded():
@@ -69,3 +70,10 @@ def test_wide_vectors_large_buckets_and_text_labels(spark, monkeypatch):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
     scaled = [(i, (np.array(v) / np.abs(v).max()).tolist(), k) for i, v, k in rows]
     assert sorted(map(tuple, near_duplicate_vectors(df).collect())) == expected(scaled)
+
+
+def test_answers_repeated_for_large_groups_stay_off_the_driver(spark):
+    rows, answers = spark.range(1000).withColumn("other", F.col("id") % 7), spark.range(500)
+    joined = salted_join(rows, answers, "id", F.col("other"))
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 500
