@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultspark.llm.tables import WORD, carried, read, salted_join, written
+from vaultspark.llm.tables import WORD, carried, read, written
 from vaultspark.session import checkpointed
 
 # No document is taken more often than this.
@@ -136,7 +136,8 @@ def _decided(docs: DataFrame, keep: list[str], weights: Mapping[str | None, floa
         F.xxhash64("_source", "_size").alias("_group"), "_whole", "_cut", "_last"))
 
     placed = rows.withColumn("_group", F.xxhash64("_source", "_size"))
-    decided = salted_join(placed, chosen, "_group", F.col("_key"))
+    # One small row per source and length, so that whole documents need no shuffle.
+    decided = placed.join(chosen, "_group")
     split = F.expr("coalesce(_key = _last._key and _last.count > _last.need, false)")
     inside = F.expr("_piece <= _whole or coalesce(_piece = _cut and _key <= _last._key, false)")
     sure = decided.where(~split).withColumn("_more", inside)
