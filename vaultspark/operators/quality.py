@@ -194,17 +194,20 @@ def vault_integrity(hubs: dict[str, DataFrame], links: dict[str, tuple[DataFrame
 
 
 def hash_consistency(tables: dict[str, tuple[DataFrame, tuple[str, ...]]], delimiter: str = "") -> DataFrame:
-    """Stored hashes that differ from recomputed ones, and hashes shared by different key tuples."""
+    """Stored hashes that differ from recomputed ones, and hashes shared by different key tuples.
+
+    Only short codes of the hashes are grouped over all rows; hashes and keys
+    are compared where a code occurs more than once.
+    """
     frames = []
     for name, (df, keys) in tables.items():
         recomputed = hash_key(keys[0]) if len(keys) == 1 else composite_hash_key(list(keys), delimiter)
-        per_tuple = df.groupBy("hash_key", *keys).agg(F.count(F.lit(1)).alias("_rows"))
-        wrong = F.when(F.col("hash_key").eqNullSafe(recomputed), 0).otherwise(F.col("_rows"))
-        per_hash = per_tuple.groupBy("hash_key").agg(F.count(F.lit(1)).alias("_tuples"), F.sum(wrong).alias("_wrong"))
-        frames.append(per_hash.agg(
-            F.coalesce(F.sum("_wrong"), F.lit(0)).cast("bigint").alias("mismatched_rows"),
-            F.count_if(F.col("hash_key").isNotNull() & (F.col("_tuples") > 1)).cast("bigint").alias("shared_hashes"))
-            .select(F.lit(name).alias("table_name"), "mismatched_rows", "shared_hashes"))
+        wrong = df.agg(F.count_if(~F.col("hash_key").eqNullSafe(recomputed)).cast("bigint").alias("mismatched_rows"))
+        hashed = df.where(F.col("hash_key").isNotNull()).select("hash_key", *keys, F.xxhash64("hash_key").alias("_code"))
+        codes = written(hashed.groupBy("_code").count().where("count > 1").select("_code"))
+        tuples = hashed.join(codes, "_code", "left_semi").select("hash_key", *keys).distinct()
+        shared = tuples.groupBy("hash_key").count().agg(F.count_if(F.col("count") > 1).cast("bigint").alias("shared_hashes"))
+        frames.append(_side_by_side(wrong, shared).select(F.lit(name).alias("table_name"), "mismatched_rows", "shared_hashes"))
     return _stack(frames)
 
 

@@ -106,10 +106,10 @@ def dq_vault_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_hash_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recomputed-hash mismatches and shared hash values in the hubs and links."""
+    """Recomputed-hash mismatches and shared hash values in the hubs and links, each built once."""
     tables = _snapshot_from_feeds(spark, data_dir)
-    spec = {h.name: (tables[h.name], (h.key_alias,)) for h in retail.HUBS}
-    spec |= {link.name: (tables[link.name], link.keys) for link in retail.LINKS}
+    keys = {h.name: (h.key_alias,) for h in retail.HUBS} | {link.name: link.keys for link in retail.LINKS}
+    spec = {name: (written(tables[name].select("hash_key", *columns)), columns) for name, columns in keys.items()}
     return quality.hash_consistency(spec, retail.LINK_DELIMITER)
 
 
