@@ -5,11 +5,12 @@ import os
 from pyspark.sql import functions as F
 
 from vaultspark.functions.hashing import hash_key
-from vaultspark.operators import vault
+from vaultspark.operators import quality, vault
 from vaultspark.operators.incremental import BatchedStore
 from vaultspark.operators.spread import spread_join
 from vaultspark.plans import incremental
 from vaultspark.session import new_run_dir
+from vaultspark.sources import layout
 from vaultspark.sources.store import TableStore
 
 
@@ -53,3 +54,18 @@ def test_hash_map_tells_pairs_that_share_a_hash(spark):
     assert mapped.where("old_hash_key is null").count() == 1
     # Hashes themselves are not moved between tasks.
     assert "Window" not in mapped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hashes_are_compared_only_where_their_codes_repeat(spark):
+    hub = spark.range(100).select(hash_key("id").alias("hash_key"), "id")
+    found = quality.hash_consistency({"hub": (hub, ("id",))})
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+    assert tuple(found.first()) == ("hub", 0, 0)
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_CSV_FILE", 10)
+    rows, folder = spark.range(0, 95, 1, 1), new_run_dir(spark, "csv")
+    layout.write_csv(rows, folder)
+    assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) == 10
+    assert layout.read_csv(spark, folder, rows.schema).count() == 95
