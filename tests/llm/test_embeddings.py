@@ -77,3 +77,18 @@ def test_answers_repeated_for_large_groups_stay_off_the_driver(spark):
     joined = salted_join(rows, answers, "id", F.col("other"))
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 500
+
+
+def test_tables_with_a_row_per_vector_are_not_broadcast(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    vectors = spark.createDataFrame([(i, draw.standard_normal(8).tolist(), 1) for i in range(40)], "vec_id long, embedding array<double>, label int")
+    plans, write = [], embedding_duplicates.written
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(embedding_duplicates, "written", noted)
+    plans.append(near_duplicate_vectors(vectors)._jdf.queryExecution().executedPlan().toString())
+    assert sum("Join" in plan for plan in plans) >= 5
+    assert not any("Broadcast" in plan for plan in plans)

@@ -191,6 +191,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int =
     bucket is looked at.  Codes alone decide which pairs may be near enough,
     and whole vectors are read for those only.  What is written grows with the
     vectors, not with the pairs.  Vectors of different widths never meet.
+    Tables with a row per vector are shuffled, never broadcast: Spark takes
+    their arrays and codes for much smaller than they are, and the driver
+    would have to hold them.
     """
     good = (F.col("label").isNotNull() & (F.size("embedding") > 0)
             & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -201,7 +204,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int =
     nodes = written(rows.where("good").groupBy("node", "label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).withColumn("width", F.size("embedding")))
     codes = written(nodes.select("node", "embedding").mapInPandas(_coder(seed), CODES))
-    entries = written(codes.select("node", "keys").join(nodes.select("node", "label", "width"), "node").select(
+    entries = written(codes.select("node", "keys").join(nodes.select("node", "label", "width").hint("merge"), "node").select(
         "node", F.posexplode("keys").alias("band", "key"), "label", "width").select(
         "node", "band", "width", F.struct("label", "width", "band", "key").alias("met")))
     buckets = written(entries.groupBy("met").agg(F.count("*").alias("members")).where("members > 1").withColumn(
@@ -210,13 +213,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int =
         "blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn("block", F.pmod(F.xxhash64("node", F.lit(seed)), "blocks").cast("int"))
     tiles = written(met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "node", "width", "bucket", "band", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    near = written(_in_calls(tiles).join(codes.drop("keys"), "node").groupBy("call").applyInPandas(_candidates(cosine), PARTNERS))
-    whole = nodes.select("node", "embedding", "copies").join(codes.select("node", "keys"), "node")
-    links = written(_in_calls(near).join(whole, "node").groupBy("call").applyInPandas(_exact(cosine), "node long, linked long, top long"))
+    near = written(_in_calls(tiles).join(codes.drop("keys").hint("merge"), "node").groupBy("call").applyInPandas(_candidates(cosine), PARTNERS))
+    whole = nodes.select("node", "embedding", "copies").join(codes.select("node", "keys").hint("merge"), "node")
+    links = written(_in_calls(near).join(whole.hint("merge"), "node").groupBy("call").applyInPandas(_exact(cosine), "node long, linked long, top long"))
 
     linked = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     groups = components(links.select(F.col("node").alias("a"), F.col("top").alias("b")))
-    placed = nodes.drop("embedding", "label", "width").join(linked, "node", "left").join(groups, "node", "left").withColumn(
+    placed = nodes.drop("embedding", "label", "width").join(linked.hint("merge"), "node", "left").join(groups.hint("merge"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     ids = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     answers = salted_join(placed, ids, "component", F.col("node")).select(
