@@ -78,6 +78,14 @@ def test_late_keys_read_only_files_that_may_hold_them(spark):
     assert 0 < read <= 2 < stored.select("_metadata.file_path").distinct().count() / 4
 
 
+def test_a_batch_judges_all_its_observations_in_one_pass(spark, monkeypatch):
+    passes, flags = [], history.version_flags
+    monkeypatch.setattr(history, "version_flags", lambda *args: passes.append(args) or flags(*args))
+    incremental.load_vault_incrementally(spark, _order_feed_dir(spark), tempfile.mkdtemp(prefix="vault-"), files_per_batch=2,
+                                         tables=("sat_order_details",))
+    assert len(passes) == 2
+
+
 def test_end_dates_are_restated_after_each_batch(spark):
     data_dir = _order_feed_dir(spark)
     root = tempfile.mkdtemp(prefix="vault-")
