@@ -1,6 +1,7 @@
 """Orders without lines: the same report however the streams are cut and restarted."""
 
 import datetime as dt
+import shutil
 
 import pytest
 
@@ -33,3 +34,23 @@ def test_each_order_without_lines_is_reported_once(spark, cuts):
     found = spark.read.parquet(f"{root}/report").collect()
     # Order 7 is certain on day 116; both streams end on day 151.
     assert sorted((r.order_id, (r.first_landed_ts.date() - START.date()).days) for r in found) == [(2, 0), (3, 31), (5, 41), (6, 60), (7, 85)]
+
+
+def run(spark, root, checkpoint="checkpoint"):
+    streams = [landing_stream(spark, f"{root}/{name}", spark.createDataFrame([], SCHEMA).schema) for name in ("orders", "lines")]
+    run_available(missing_lines_stream(*streams, f"{root}/report", f"{root}/{checkpoint}"))
+    return sorted(r.order_id for r in spark.read.parquet(f"{root}/report").collect())
+
+
+def test_reports_come_once_though_one_stream_is_silent_and_a_batch_is_repeated(spark):
+    root = new_run_dir(spark, "missing-lines-test")
+    rows(spark, ORDERS).coalesce(1).write.parquet(f"{root}/orders")
+    rows(spark, LINES[:2]).coalesce(1).write.parquet(f"{root}/lines")
+    assert run(spark, root) == []
+    # Only lines arrive after the restart; with them, both streams are far enough.
+    rows(spark, LINES[2:]).coalesce(1).write.mode("append").parquet(f"{root}/lines")
+    assert run(spark, root) == [2, 3, 5, 6, 7]
+    # As after a failure between the last batch's writes and its commit.
+    shutil.copytree(f"{root}/checkpoint", f"{root}/again", ignore=lambda folder, names: {"1", ".1.crc"} if folder.endswith("commits") else set())
+    shutil.copytree(f"{root}/checkpoint-landed", f"{root}/again-landed")
+    assert run(spark, root, "again") == [2, 3, 5, 6, 7]

@@ -2,79 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from vaultspark.session import path_exists
 
 DAY_MICROS = 86_400_000_000
+LANDED = "order_id long, landed long, is_order boolean, batch long"
 REPORT = "order_id long, first_landed_ts timestamp"
 
 
-def _decide(days: int):
-    """Per order the state is (first landing or None, landings of lines still needed, decided), in microseconds."""
-    reach = days * DAY_MICROS
-
-    def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first, lines, decided = state.get if state.exists else (None, [], False)
-        if state.hasTimedOut:
-            if first is None:
-                state.remove()
-            else:
-                state.update((first, [], True))
-                yield pd.DataFrame({"order_id": [key[0]], "first_landed_ts": pd.to_datetime([first], unit="us")})
-            return
-        landed = pd.concat(list(frames))
-        if decided:
-            return
-        orders = landed.loc[landed["is_order"], "landed"]
-        if first is None and len(orders):
-            first = int(orders.min())
-        lines = sorted({*lines, *landed.loc[~landed["is_order"], "landed"].tolist()})
-        if first is not None and any(abs(line - first) <= reach for line in lines):
-            state.update((first, [], True))
-            return
-        # Both streams are past a time once the watermark, 1 ms behind the slower one, reaches it.
-        now = state.getCurrentWatermarkMs()
-        if first is None:
-            lines = [line for line in lines if line + reach >= now * 1000]
-        else:
-            lines = []
-        state.update((first, lines, False))
-        due = (first if first is not None else max(lines, default=0)) + reach
-        state.setTimeoutTimestamp(max(due // 1000 - 1, now + 1))
+def certain_until(landed: DataFrame, days: int = 30) -> int | None:
+    """First landings before this time (microseconds) are certain: both streams have moved more than ``days`` past them."""
+    times = [row[0] for row in landed.groupBy("is_order").agg(F.max("landed")).select("max(landed)").collect()]
+    return min(times) - days * DAY_MICROS if len(times) == 2 and None not in times else None
 
-    return run
+
+def orders_without_lines(landed: DataFrame, since: int | None, until: int, days: int = 30) -> DataFrame:
+    """order_id and first_landed_ts of each order first landed from ``since`` to before ``until`` that has no line near.
+
+    ``landed`` holds the order_id and landing time (microseconds) of orders
+    and of lines.  A line is near if it landed within ``days`` of the order's
+    first landing, both ends included.
+    """
+    reach, time = days * DAY_MICROS, F.col("landed")
+    rows = landed.where(F.col("order_id").isNotNull())
+    first = rows.where(F.col("is_order") & (time < until)).groupBy("order_id").agg(F.min("landed").alias("first"))
+    lines = rows.where(~F.col("is_order") & (time < until + reach))
+    if since is not None:
+        first, lines = first.where(F.col("first") >= since), lines.where(time >= since - reach)
+    lines = lines.select(F.col("order_id").alias("line_order_id"), "landed")
+    near = (F.col("order_id") == F.col("line_order_id")) & F.col("landed").between(F.col("first") - reach, F.col("first") + reach)
+    return first.join(lines, near, "left_anti").select("order_id", F.timestamp_micros("first").alias("first_landed_ts"))
 
 
-def orders_without_lines(orders: DataFrame, lines: DataFrame, days: int = 30) -> DataFrame:
-    """order_id and first_landed_ts of each order without a line that landed within ``days`` of its first landing.
+def missing_lines_stream(orders: DataFrame, lines: DataFrame, sink: str, checkpoint: str, days: int = 30) -> StreamingQuery:
+    """Append each order without a line within ``days`` of its first landing to ``sink``, once.
 
     Takes two streams with ``order_id`` and ``landed_ts``, each in landing
-    order.  An order is reported once both have moved more than ``days`` past
-    its first landing (to the millisecond), and never again, however often it
-    is sent.  One stream may run ahead of the other.  Rows without an order_id
-    only move time on.  Spark forgets at a restart how far each stream was: if
-    only one delivers after it, reports wait until both have; none is lost.
-
-    The state is one small entry per order, kept so that an order sent again
-    isn't taken for a new one; lines alone are forgotten after ``days``.  With
-    very many orders, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    order.  An order is reported by the first micro-batch after which both have
+    moved more than ``days`` past its first landing, and never again, however
+    often it is sent.  One stream may run ahead of the other.  Rows without an
+    order_id only move time on.
+
+    Order ids and landing times are kept in a table beside the checkpoint, not
+    in memory.  A micro-batch judges the orders that have become certain since
+    the one before.  If it is repeated after a failure, its rows are stored
+    again, which changes nothing, and only reports that ``sink`` lacks are added.
     """
-    def landed(rows: DataFrame, is_order: bool) -> DataFrame:
-        return rows.select("order_id", "landed_ts").withWatermark("landed_ts", "1 millisecond").select(
-            "order_id", "landed_ts", F.unix_micros("landed_ts").alias("landed"), F.lit(is_order).alias("is_order"))
+    spark, seen = orders.sparkSession, f"{checkpoint.rstrip('/')}-landed"
 
-    # Naming the time in the filter keeps it above the watermark, so rows without an order_id still move time on.
-    both = landed(orders, True).union(landed(lines, False)).where(F.when(F.col("landed_ts").isNotNull(), F.col("order_id")).isNotNull())
-    return both.groupBy("order_id").applyInPandasWithState(
-        _decide(days), REPORT, "first long, lines array<long>, decided boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    def landed(rows: DataFrame, is_order: bool) -> DataFrame:
+        return rows.select("order_id", F.unix_micros("landed_ts").alias("landed"), F.lit(is_order).alias("is_order"))
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(seen)
+        known = spark.read.schema(LANDED).parquet(seen)
+        since, until = certain_until(known.where(F.col("batch") < batch_id), days), certain_until(known, days)
+        if until is None or until == since:
+            found = spark.createDataFrame([], REPORT)
+        else:
+            found = orders_without_lines(known, since, until, days)
+        if path_exists(spark, sink):
+            found = found.join(spark.read.schema(REPORT).parquet(sink).select("order_id"), "order_id", "left_anti")
+        found.write.mode("append").parquet(sink)
 
-def missing_lines_stream(orders: DataFrame, lines: DataFrame, sink: str, checkpoint: str, days: int = 30) -> StreamingQuery:
-    """Append ``orders_without_lines`` to ``sink``, exactly once (file sink with a commit log)."""
-    return (orders_without_lines(orders, lines, days).writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+    return (landed(orders, True).union(landed(lines, False)).writeStream.foreachBatch(apply)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
