@@ -9,8 +9,9 @@ from vaultspark.operators import quality, vault
 from vaultspark.operators.incremental import BatchedStore
 from vaultspark.operators.spread import spread_join
 from vaultspark.plans import incremental
+from vaultspark.plans.warehouse import vault_snapshot_tables
 from vaultspark.session import new_run_dir
-from vaultspark.sources import layout
+from vaultspark.sources import feeds, layout
 from vaultspark.sources.store import TableStore
 
 
@@ -69,3 +70,10 @@ def test_csv_files_stay_small_enough_for_one_task(spark, monkeypatch):
     layout.write_csv(rows, folder)
     assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) == 10
     assert layout.read_csv(spark, folder, rows.schema).count() == 95
+
+
+def test_rows_dealt_by_load_date_get_their_hashes_afterwards(spark, sf001):
+    sources = feeds.all_feeds(spark, sf001)
+    for name, table in vault_snapshot_tables(sources.__getitem__, by_load_date=True).items():
+        above, below = table._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+        assert "sha2" in above and "sha2" not in below, name
