@@ -145,3 +145,21 @@ def test_streams_survive_restarts_and_match_batch_results(spark):
     assert rows == [(1, 1, "PENDING", 2), (1, 2, "COMPLETED", 4), (1, 4, "PENDING", None), (2, 1, "PENDING", None)]
     hub = sorted((r.order_key, r.first_landed) for r in jobs.hub_keys(spark, hub_sink, "order_key").collect())
     assert hub == [(1, dt.datetime(2024, 1, 1, 2)), (2, dt.datetime(2024, 1, 1, 2))]
+
+
+def test_new_keys_are_found_without_a_join_and_hashed_last(spark, monkeypatch):
+    plans, write = {}, BatchedStore.write_batch
+
+    def noted(store, df, name, batch, *partition_by):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(store, df, name, batch, *partition_by)
+
+    monkeypatch.setattr(BatchedStore, "write_batch", noted)
+    root = tempfile.mkdtemp(prefix="vault-")
+    incremental.load_vault_incrementally(spark, _order_feed_dir(spark), root, files_per_batch=2, tables=("hub_order", "link_customer_order"))
+    for name in ("hub_order", "link_customer_order"):
+        assert "LeftAnti" not in plans[name]
+        above, below = plans[name].split("Aggregate", 1)
+        assert "sha2" in above and "sha2" not in below
+    pairs = incremental.vault_table(spark, root, "link_customer_order").select("customer_id", "order_id").collect()
+    assert sorted(pairs, key=repr) == sorted([(7, 1), (8, 2), (9, None)], key=repr)
